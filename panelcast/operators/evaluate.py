@@ -160,3 +160,140 @@ def rate_rule_scores(series: DataFrame, threshold: float = 1.0, window: int = 7)
         F.count_if(both & F.col("predicted_go") & F.col("actual_go")).alias("hits"),
         F.count_if(both & F.col("predicted_go")).alias("predicted_go"),
         F.count_if(both & F.col("actual_go")).alias("actual_go"))
+
+
+# Reference SQL (DuckDB, over views named after the stored tables) for the
+# evaluation queries; doubles are rounded to nine decimals as the jobs do.
+
+_DECISION_SQL = "CASE WHEN lower(go_decision) = 'true' THEN TRUE WHEN lower(go_decision) = 'false' THEN FALSE END"
+
+READ_FORECAST_LOG_SQL = f"""
+SELECT site, prediction_date, ROUND(predicted_catch, 9) + 0.0 AS predicted_catch,
+       {_DECISION_SQL} AS go_decision, created_at, model_version, model_trained_at
+FROM forecast_log
+"""
+
+_LATEST_CTE = f"""
+typed AS (
+  SELECT site, prediction_date, predicted_catch, {_DECISION_SQL} AS go_decision, created_at
+  FROM forecast_log),
+ranked AS (
+  SELECT *, row_number() OVER (
+      PARTITION BY site, prediction_date
+      ORDER BY created_at DESC, predicted_catch DESC NULLS LAST,
+               CASE WHEN go_decision THEN 2 WHEN NOT go_decision THEN 1 ELSE 0 END DESC) AS rn
+  FROM typed),
+latest AS (SELECT site, prediction_date, predicted_catch, go_decision, created_at FROM ranked WHERE rn = 1)
+"""
+
+LATEST_FORECASTS_SQL = f"""
+WITH {_LATEST_CTE}
+SELECT site, prediction_date, ROUND(predicted_catch, 9) + 0.0 AS predicted_catch, go_decision, created_at
+FROM latest
+"""
+
+LABEL_ACTUALS_SQL = """
+SELECT site, date, COALESCE(aji_count::DOUBLE / visitors >= 1.0, FALSE) AS actual_go
+FROM daily_history WHERE visitors > 0
+"""
+
+_MATCHED_CTE = f"""{_LATEST_CTE},
+labels AS ({LABEL_ACTUALS_SQL}),
+matched AS (
+  SELECT l.site, l.date, f.go_decision, l.actual_go
+  FROM labels l JOIN latest f ON l.site = f.site AND l.date = f.prediction_date
+  WHERE f.go_decision IS NOT NULL)
+"""
+
+MATCHED_DECISIONS_SQL = f"""
+WITH {_MATCHED_CTE}
+SELECT site, date, go_decision, actual_go FROM matched
+"""
+
+PREDICTION_SPAN_SQL = """
+SELECT site, MIN(prediction_date) AS first_date, MAX(prediction_date) AS last_date,
+       CAST(MAX(prediction_date) - MIN(prediction_date) + 1 AS INTEGER) AS span_days
+FROM forecast_log GROUP BY site
+"""
+
+
+def _accuracy_sql(history_filter: str) -> str:
+    return f"""
+WITH hist AS (SELECT * FROM daily_history WHERE {history_filter}),
+{_MATCHED_CTE.replace('FROM daily_history WHERE visitors > 0', 'FROM hist WHERE visitors > 0')},
+counts AS (
+  SELECT site, COUNT(*) FILTER (WHERE go_decision AND actual_go) AS hits,
+         COUNT(*) FILTER (WHERE go_decision) AS pt, COUNT(*) FILTER (WHERE actual_go) AS rt
+  FROM matched GROUP BY site),
+spans AS (SELECT site, CAST(MAX(prediction_date) - MIN(prediction_date) + 1 AS INTEGER) AS span
+          FROM forecast_log GROUP BY site),
+has_hist AS (SELECT DISTINCT site FROM hist)
+SELECT s.site,
+       CAST(COALESCE(c.hits, 0) AS BIGINT) AS precision_hits,
+       CAST(COALESCE(c.pt, 0) AS BIGINT) AS precision_total,
+       CAST(COALESCE(c.hits, 0) AS BIGINT) AS recall_hits,
+       CAST(COALESCE(c.rt, 0) AS BIGINT) AS recall_total,
+       CAST(CASE WHEN h.site IS NULL THEN 0 ELSE COALESCE(p.span, 0) END AS INTEGER) AS span_days
+FROM (SELECT DISTINCT site FROM sites) s
+LEFT JOIN counts c ON c.site = s.site
+LEFT JOIN spans p ON p.site = s.site
+LEFT JOIN has_hist h ON h.site = s.site
+"""
+
+
+GO_ACCURACY_SQL = _accuracy_sql("TRUE")
+
+TRAILING_YEAR_ACCURACY_SQL = _accuracy_sql("date >= DATE '2026-01-01'")
+
+ACCURACY_LABELS_SQL = f"""
+WITH acc AS ({GO_ACCURACY_SQL})
+SELECT site,
+       CASE WHEN precision_total = 0 THEN '0/0' ELSE
+         precision_hits || '/' || precision_total || ' ('
+         || CAST(round_even(precision_hits::DOUBLE / precision_total * 100, 0) AS BIGINT) || '%)' END
+         AS precision_text,
+       CASE WHEN recall_total = 0 THEN '0/0' ELSE
+         recall_hits || '/' || recall_total || ' ('
+         || CAST(round_even(recall_hits::DOUBLE / recall_total * 100, 0) AS BIGINT) || '%)' END
+         AS recall_text
+FROM acc
+"""
+
+TRAILING_YEAR_HISTORY_SQL = """
+SELECT site, date, aji_count, visitors, ROUND(water_temp, 9) + 0.0 AS water_temp, weather
+FROM daily_history WHERE date >= DATE '2026-01-01'
+"""
+
+#: The series rule: one row per (site, date), exact repeats once, else the
+#: greatest aji_count (NULL lowest), other columns breaking ties.
+SERIES_CTE = """
+series AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY site, date
+        ORDER BY aji_count DESC NULLS LAST, visitors DESC NULLS LAST, water_temp DESC NULLS LAST,
+                 weather DESC NULLS LAST, wind_speed_max DESC NULLS LAST, wind_direction DESC NULLS LAST,
+                 precipitation DESC NULLS LAST, pressure_msl DESC NULLS LAST,
+                 wave_height_max DESC NULLS LAST, wave_direction DESC NULLS LAST,
+                 wave_period_max DESC NULLS LAST, swell_height_max DESC NULLS LAST,
+                 moon_phase DESC NULLS LAST, is_holiday DESC NULLS LAST) AS rn
+    FROM daily_history) WHERE rn = 1)
+"""
+
+RATE_RULE_ACCURACY_SQL = f"""
+WITH {SERIES_CTE},
+p AS (
+  SELECT site, date, aji_count, visitors,
+         AVG(aji_count::DOUBLE / (visitors + 1)) OVER (PARTITION BY site ORDER BY date
+             ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS m
+  FROM series),
+s AS (
+  SELECT site, CASE WHEN m IS NULL THEN NULL ELSE m >= 1 END AS pg,
+         CASE WHEN visitors > 0 THEN COALESCE(aji_count::DOUBLE / visitors >= 1, FALSE) END AS ag
+  FROM p)
+SELECT site,
+       CAST(COUNT(*) FILTER (WHERE pg IS NOT NULL AND ag IS NOT NULL AND pg AND ag) AS BIGINT) AS hits,
+       CAST(COUNT(*) FILTER (WHERE pg IS NOT NULL AND ag IS NOT NULL AND pg) AS BIGINT) AS predicted_go,
+       CAST(COUNT(*) FILTER (WHERE pg IS NOT NULL AND ag IS NOT NULL AND ag) AS BIGINT) AS actual_go
+FROM s GROUP BY site
+"""

@@ -247,9 +247,10 @@ DERIVED_FEATURES = [c for cols in FAMILY_COLUMNS.values() for c in cols]
 
 
 def family(history: DataFrame, name: str) -> DataFrame:
-    """One feature family of the series: ``site``, ``date`` and its columns."""
+    """One feature family of the series: ``site``, ``date`` and those of its
+    columns that the history's optional columns allow."""
     table = feature_table(history)
-    return table.select("site", "date", *FAMILY_COLUMNS[name])
+    return table.select("site", "date", *[c for c in FAMILY_COLUMNS[name] if c in table.columns])
 
 
 def weather_indicators(history: DataFrame) -> DataFrame:
@@ -277,3 +278,121 @@ def feature_matrix(features: DataFrame, selected: list[str] | None = None) -> Da
     columns, or the default numeric features when none are selected."""
     names = list(selected) if selected else default_feature_columns(features)
     return features.select("site", "date", *[F.col(f"`{n}`") for n in names])
+
+
+# Reference SQL (DuckDB) for the feature families, built from the same name
+# lists as the Spark expressions. Doubles are rounded to nine decimals.
+
+def _r(expr: str) -> str:
+    return f"ROUND(CAST({expr} AS DOUBLE), 9) + 0.0"
+
+
+_SRC = {"aji_pp": "rate", "aji": "aji_count", "visitors": "visitors", "temp": "water_temp"}
+_W = "PARTITION BY site ORDER BY date"
+
+
+def _frame(n: int | None, end: int = 1) -> str:
+    start = "UNBOUNDED PRECEDING" if n is None else f"{n} PRECEDING"
+    return f"({_W} ROWS BETWEEN {start} AND {end} PRECEDING)"
+
+
+def _feature_sql_cte() -> str:
+    cols = ["site", "date", "aji_count", "visitors", "water_temp", "weather", "moon_phase",
+            "rate AS aji_per_person",
+            "CAST(row_number() OVER (" + _W + ") - 1 AS INTEGER) AS row_no",
+            "CAST(year(date) AS INTEGER) AS year", "CAST(month(date) AS INTEGER) AS month",
+            "CAST(day(date) AS INTEGER) AS day", "CAST(isodow(date) - 1 AS INTEGER) AS dayofweek",
+            "CAST(weekofyear(date) AS INTEGER) AS week_of_year"]
+    for k in sorted(set(LAGS) | {4, 8, 15}):
+        for p, src in _SRC.items():
+            cols.append(f"lag({src}, {k}) OVER ({_W}) AS {p}_lag{k}")
+    for c in EXTERNAL_SIX:
+        for k in EXTERNAL_LAGS:
+            cols.append(f"lag({c}, {k}) OVER ({_W}) AS {c}_lag{k}")
+    for n in WINDOWS:
+        for p, src in _SRC.items():
+            cols.append(f"AVG({src}) OVER {_frame(n)} AS {p}_ma{n}")
+            cols.append(f"STDDEV_SAMP({src}) OVER {_frame(n)} AS {p}_std{n}")
+        cols.append(f"MAX(rate) OVER {_frame(n)} AS aji_pp_max{n}")
+        cols.append(f"MIN(rate) OVER {_frame(n)} AS aji_pp_min{n}")
+    for c in EXTERNAL_SIX:
+        for n in EXTERNAL_WINDOWS:
+            cols.append(f"AVG({c}) OVER {_frame(n)} AS {c}_ma{n}")
+    for name, key in (("aji_pp_same_week_last_year", "weekofyear(date)"), ("aji_pp_month_avg", "month(date)"),
+                      ("aji_pp_dayofweek_avg", "isodow(date)")):
+        cols.append(f"AVG(rate) OVER (PARTITION BY site, {key} ORDER BY date "
+                    f"ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS {name}")
+    for p, src in (("aji_pp", "rate"), ("visitors", "visitors")):
+        cols.append(f"last_value({src} IGNORE NULLS) OVER {_frame(None, 1)} AS _{p}_ff1")
+        cols.append(f"last_value({src} IGNORE NULLS) OVER {_frame(None, 2)} AS _{p}_ff2")
+    cols.append(f"lag(CASE WHEN water_temp BETWEEN {OPTIMAL_TEMP[0]} AND {OPTIMAL_TEMP[1]} THEN 1 ELSE 0 END, 1) "
+                f"OVER ({_W}) AS temp_optimal_lag1")
+    from panelcast.operators.evaluate import SERIES_CTE
+    return (f"WITH {SERIES_CTE},\n"
+            f"b AS (SELECT *, aji_count::DOUBLE / NULLIF(visitors + 1, 0) AS rate FROM series),\n"
+            f"f AS (SELECT {', '.join(cols)} FROM b),\n"
+            f"g AS (SELECT *,\n"
+            f"  (temp_lag1 - temp_lag2) AS temp_gradient_1d, (temp_lag1 - temp_lag4) / 3.0 AS temp_gradient_3d,\n"
+            f"  (temp_lag1 - temp_lag8) / 7.0 AS temp_gradient_7d, (temp_lag1 - temp_lag15) / 14.0 AS temp_gradient_14d,\n"
+            f"  sin(2 * pi() * moon_phase) AS moon_phase_sin, cos(2 * pi() * moon_phase) AS moon_phase_cos,\n"
+            f"  sin(2 * pi() * month / 12.0) AS month_sin, cos(2 * pi() * month / 12.0) AS month_cos,\n"
+            f"  sin(2 * pi() * week_of_year / 52.0) AS week_sin, cos(2 * pi() * week_of_year / 52.0) AS week_cos\n"
+            f"  FROM f)\n")
+
+
+def _family_select(family: str) -> str:
+    """SELECT list of one family over CTE ``g``."""
+    if family == "smoothed_rate":
+        return _r("aji_per_person") + " AS aji_per_person"
+    if family == "chronological_order":
+        return "row_no"
+    if family == "core_lag_features":
+        return ", ".join((_r(f"{p}_lag{k}") if p in ("aji_pp", "temp") else f"{p}_lag{k}") + f" AS {p}_lag{k}"
+                         for k in LAGS for p in _CORE)
+    if family == "external_lag_features":
+        return ", ".join(_r(c) + f" AS {c}" for c in FAMILY_COLUMNS[family])
+    if family == "calendar_features":
+        return ("year, month, day, dayofweek, week_of_year, " + _r("month_sin") + " AS month_sin, "
+                + _r("month_cos") + " AS month_cos, " + _r("week_sin") + " AS week_sin, "
+                + _r("week_cos") + " AS week_cos")
+    if family == "moon_features":
+        return (_r("moon_phase_sin") + " AS moon_phase_sin, " + _r("moon_phase_cos") + " AS moon_phase_cos, "
+                "CAST(CASE WHEN moon_phase > 0.4 AND moon_phase < 0.6 THEN 1 ELSE 0 END AS INTEGER) AS is_full_moon, "
+                "CAST(CASE WHEN moon_phase < 0.1 OR moon_phase > 0.9 THEN 1 ELSE 0 END AS INTEGER) AS is_new_moon")
+    if family == "mean_moon_phase":
+        c = "29.53058867"
+        n = "CAST(datediff('day', DATE '2000-01-06', date) AS DOUBLE)"
+        return _r(f"(((({n}) % {c}) + {c}) % {c}) / {c}") + " AS moon_phase_mean"
+    if family == "temperature_trend_features":
+        lo, hi = OPTIMAL_TEMP
+        return ", ".join([_r(f"temp_gradient_{d}d") + f" AS temp_gradient_{d}d" for d in GRADIENT_SPANS] + [
+            _r("(temp_lag1 - temp_lag2) - (temp_lag2 - temp_lag3)") + " AS temp_acceleration",
+            "CAST(CASE WHEN temp_gradient_1d > 0 THEN 1 ELSE 0 END AS INTEGER) AS temp_rising",
+            "CAST(CASE WHEN temp_gradient_1d < 0 THEN 1 ELSE 0 END AS INTEGER) AS temp_falling",
+            f"CAST(CASE WHEN water_temp BETWEEN {lo} AND {hi} THEN 1 ELSE 0 END AS INTEGER) AS temp_optimal",
+            "CAST(temp_optimal_lag1 AS INTEGER) AS temp_optimal_lag1"])
+    if family == "change_features":
+        return (_r("aji_pp_lag1 - aji_pp_lag2") + " AS aji_pp_change, "
+                + _r("_aji_pp_ff1 / NULLIF(_aji_pp_ff2, 0) - 1") + " AS aji_pp_pct_change, "
+                "CAST(CASE WHEN aji_pp_lag1 > aji_pp_lag2 THEN 1 ELSE 0 END AS INTEGER) AS aji_pp_is_increasing, "
+                "visitors_lag1 - visitors_lag2 AS visitors_change, "
+                + _r("_visitors_ff1::DOUBLE / NULLIF(_visitors_ff2, 0) - 1") + " AS visitors_pct_change")
+    if family == "interaction_features":
+        pairs = [("aji_pp_lag1", "visitors_lag1"), ("aji_pp_lag1", "moon_phase_sin"),
+                 ("aji_pp_lag1", "month_sin"), ("aji_pp_lag1", "temp_lag1"), ("aji_pp_lag1", "temp_gradient_7d"),
+                 ("aji_lag1", "temp_lag1"), ("temp_lag1", "visitors_lag1"), ("temp_lag1", "moon_phase_sin"),
+                 ("temp_lag1", "month_sin"), ("aji_pp_ma7", "temp_gradient_7d")]
+        return ", ".join(_r(f"{a} * {b}") + f" AS {name}" for (a, b), name in zip(pairs, FAMILY_COLUMNS[family]))
+    if family == "baseline_ratios":
+        return ", ".join([_r(f"aji_pp_lag1 / NULLIF(aji_pp_ma{n} + {RATE_EPSILON}, 0)") + f" AS aji_pp_to_ma{n}_ratio"
+                          for n in (3, 7, 14)] + [
+            _r(f"visitors_lag1 / NULLIF(visitors_ma7 + {VISITORS_EPSILON}, 0)") + " AS visitors_to_ma7_ratio",
+            _r(f"temp_lag1 / NULLIF(temp_ma7 + {TEMP_EPSILON}, 0)") + " AS temp_to_ma7_ratio"])
+    return ", ".join(_r(c) + f" AS {c}" for c in FAMILY_COLUMNS[family])
+
+
+def _family_sql(family: str) -> str:
+    return _feature_sql_cte() + f"SELECT site, date, {_family_select(family)} FROM g"
+
+
+FEATURE_FAMILY_SQL = {name: _family_sql(name) for name in FAMILY_COLUMNS}
