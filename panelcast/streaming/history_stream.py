@@ -22,7 +22,7 @@ takes the values parsed at ``F_x``. Every step is keyed by notification or by
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.enrich import enrich_history
@@ -55,11 +55,14 @@ def batch_appends(arrivals: DataFrame, history: DataFrame, report_files: DataFra
              .select("_a.*"))
     marks = history_marks(history.join(first.select("site").distinct(), "site", "left_semi"))
     arrivals_m = first.join(marks, "site", "left")
-    files = _keyed_files(report_files).join(first.select("site").distinct(), "site", "left_semi")
+    files = (_keyed_files(report_files).join(marks, "site", "left")
+             .join(first.select("site").distinct(), "site", "left_semi")
+             .where(F.col("mark").isNull() | (F.col("date") > F.col("mark"))).drop("mark"))
+    states = day_states(files)
 
     # Sites without rows: the first notification whose own day parses starts them.
     empty = arrivals_m.where(F.col("mark").isNull()).select("site", "date", *_ORDER)
-    empty_ok = _ok_pairs(empty, files)
+    empty_ok = _ok_pairs(empty, states)
     starts = (empty_ok.groupBy("site")
               .agg(F.min(F.struct(*_ORDER, "date")).alias("_s"))
               .select("site", F.col("_s.received_at").alias("_start_at"),
@@ -77,7 +80,7 @@ def batch_appends(arrivals: DataFrame, history: DataFrame, report_files: DataFra
     pairs = (later.where(F.col("date") > F.col("m0"))
              .select("site", *_ORDER, F.col("date").alias("target"),
                      F.explode(F.sequence(F.date_add("m0", 1), F.col("date"))).alias("date")))
-    ok = _ok_pairs(pairs.select("site", "date", *_ORDER, "target"), files)
+    ok = _ok_pairs(pairs.select("site", "date", *_ORDER, "target"), states)
     reach = ok.groupBy("site", *_ORDER).agg(F.max("date").alias("reach"))
     first_ok = ok.groupBy("site", "date").agg(F.min(F.struct(*_ORDER)).alias("f"))
     first_reach = (pairs.join(reach, ["site", *_ORDER], "inner").where(F.col("date") <= F.col("reach"))
@@ -89,18 +92,36 @@ def batch_appends(arrivals: DataFrame, history: DataFrame, report_files: DataFra
     return start_rows.unionByName(range_rows)
 
 
-def _ok_pairs(pairs: DataFrame, files: DataFrame) -> DataFrame:
-    """Pairs (notification, day) whose day parses, with the parsed values."""
-    joined = pairs.join(files, ["site", "date"], "left").where(
-        F.col("landed_at").isNull() | (F.col("landed_at") <= F.col("received_at")))
+def day_states(files: DataFrame) -> DataFrame:
+    """Every state a report day's files pass through, parsed once.
 
-    def newest(kind: str):
-        return F.max(F.when(F.col("kind") == kind, F.struct("landed_at", "content"))).alias(kind)
+    Each distinct landing time of a day's files starts a state holding the
+    newest head and body landed by then; it lasts until the next landing.
+    The window is per ``(site, date)``, so it holds one day's versions only.
+    """
+    by_time = Window.partitionBy("site", "date").orderBy("landed_at").rangeBetween(Window.unboundedPreceding, 0)
 
-    versions = (joined.groupBy("site", "date", *_ORDER).agg(newest("head"), newest("body"))
-                .select("site", "date", *_ORDER, F.col("head.content").alias("head_content"),
-                        F.col("body.content").alias("body_content")))
-    return assemble_days(versions).where(F.col("error").isNull())
+    def newest(kind: str):
+        return F.max(F.when(F.col("kind") == kind, F.struct("landed_at", "content"))).over(by_time)
+
+    states = (files.select("site", "date", "landed_at",
+                           newest("head")["content"].alias("head_content"),
+                           newest("body")["content"].alias("body_content"))
+              .dropDuplicates(["site", "date", "landed_at"]))
+    parsed = assemble_days(states)
+    following = Window.partitionBy("site", "date").orderBy("landed_at")
+    return parsed.select("site", "date", *BASE_COLUMNS[2:], "error",
+                         F.col("landed_at").alias("valid_from"),
+                         F.lead("landed_at").over(following).alias("valid_to"))
+
+
+def _ok_pairs(pairs: DataFrame, states: DataFrame) -> DataFrame:
+    """Pairs (notification, day) whose day parses as of the notification's
+    receipt, with the parsed values: an as-of lookup of the day's state."""
+    in_force = (F.col("valid_from") <= F.col("received_at")) & (
+        F.col("valid_to").isNull() | (F.col("received_at") < F.col("valid_to")))
+    return (pairs.join(states, ["site", "date"], "inner").where(in_force & F.col("error").isNull())
+            .drop("valid_from", "valid_to"))
 
 
 def update_from_batch(spark: SparkSession, batch: DataFrame, report_files: DataFrame,
