@@ -103,3 +103,50 @@ def enrich_history(history: DataFrame, weather: DataFrame | None, marine: DataFr
     out = fill_in_gaps(out, marine, MARINE_COLUMNS, gaps)
     out = fill_moon_phase(out, moon_scale)
     return flag_holidays(out, calendar)
+
+
+# Reference SQL (DuckDB) for the gap ranges and gap filling.
+
+ENRICHMENT_GAPS_SQL = """
+SELECT site, MIN(date) AS start, MAX(date) AS "end", COUNT(*) AS n_missing
+FROM daily_history WHERE wind_speed_max IS NULL GROUP BY site
+"""
+
+
+def _fill_sql(feed_sql: str, columns: tuple[str, ...]) -> str:
+    filled = ", ".join(
+        f"ROUND(CASE WHEN h.date BETWEEN g.start AND g.\"end\" THEN COALESCE(h.{c}, f.{c}) ELSE h.{c} END, 9) + 0.0 AS {c}"
+        for c in columns)
+    return f"""
+WITH gaps AS ({ENRICHMENT_GAPS_SQL}), feed AS ({feed_sql})
+SELECT h.site, h.date, {filled}
+FROM daily_history h
+LEFT JOIN gaps g ON g.site = h.site
+LEFT JOIN feed f ON f.site = h.site AND f.date = h.date
+"""
+
+
+def _weather_fill_sql() -> str:
+    from panelcast.sources.feeds import WEATHER_FEED_SQL
+    return _fill_sql(WEATHER_FEED_SQL, WEATHER_COLUMNS)
+
+
+def _marine_fill_sql() -> str:
+    from panelcast.sources.feeds import MARINE_FEED_SQL
+    return _fill_sql(MARINE_FEED_SQL, MARINE_COLUMNS)
+
+
+def _holiday_sql() -> str:
+    from panelcast.sources.feeds import HOLIDAY_CALENDAR_SQL
+    return f"""
+WITH cal AS ({HOLIDAY_CALENDAR_SQL})
+SELECT h.site, h.date,
+       CAST(CASE WHEN (SELECT COUNT(*) FROM cal) = 0 THEN h.is_holiday
+                 ELSE COALESCE(h.is_holiday, CASE WHEN c.date IS NULL THEN 0 ELSE 1 END) END AS INTEGER) AS is_holiday
+FROM daily_history h LEFT JOIN cal c ON c.date = h.date
+"""
+
+
+FILL_WEATHER_GAPS_SQL = _weather_fill_sql()
+FILL_MARINE_GAPS_SQL = _marine_fill_sql()
+FLAG_HOLIDAYS_SQL = _holiday_sql()

@@ -73,3 +73,33 @@ def registered_days(parsed: DataFrame, sites: DataFrame) -> DataFrame:
     return (parsed.join(keys, F.trim(F.col("site")) == F.col("_key"), "inner")
             .withColumn("site", F.col("_key")).drop("_key"))
 
+
+
+# Reference SQL (DuckDB) for pending and late report days.
+
+PENDING_DAYS_SQL = """
+WITH m AS (SELECT site, MAX(date) AS mark FROM daily_history GROUP BY site),
+s AS (SELECT DISTINCT r.site, m.mark FROM sites r LEFT JOIN m ON m.site = r.site)
+SELECT site, CAST(d AS DATE) AS date, mark FROM s,
+  unnest(CASE WHEN mark IS NULL THEN [TIMESTAMP '2026-12-31']
+              WHEN mark < DATE '2026-12-31'
+              THEN generate_series(CAST(mark + 1 AS TIMESTAMP), TIMESTAMP '2026-12-31', INTERVAL 1 DAY)
+              ELSE [] END) AS t(d)
+"""
+
+LATE_REPORT_DAYS_SQL = """
+WITH f AS (
+  SELECT string_split(path, '/') AS seg, path, landed_at FROM report_files),
+v AS (
+  SELECT seg[2] AS site, TRY_CAST(seg[3] AS DATE) AS date, path, landed_at FROM f
+  WHERE len(seg) >= 4 AND seg[1] = 'data' AND regexp_full_match(seg[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}')),
+m AS (SELECT site, MAX(date) AS mark FROM daily_history GROUP BY site),
+d AS (
+  SELECT v.site, v.date, m.mark, MIN(landed_at) AS first_landed, MAX(landed_at) AS last_landed,
+         COUNT(DISTINCT (path, landed_at)) AS n_versions
+  FROM v JOIN m ON m.site = v.site WHERE v.date IS NOT NULL AND v.date <= m.mark GROUP BY 1, 2, 3)
+SELECT d.site, d.date, d.mark,
+       EXISTS (SELECT 1 FROM daily_history h WHERE h.site = d.site AND h.date = d.date) AS in_history,
+       first_landed, last_landed, n_versions
+FROM d
+"""

@@ -81,3 +81,39 @@ def holiday_calendar(holiday_payloads: DataFrame) -> DataFrame:
         F.explode(F.json_object_keys(F.col("payload"))).alias("key"))
     return (keys.select(strict_date(F.col("key")).alias("date"))
             .where(F.col("date").isNotNull()).distinct())
+
+
+# Reference SQL (DuckDB) for the flattened feeds and the holiday calendar.
+
+def _feed_sql(feed: str, fields: dict[str, str]) -> str:
+    arrays = ",\n         ".join(
+        f"CAST(json_extract(payload, '$.daily.{name}') AS DOUBLE[]) AS a_{col}" for name, col in fields.items())
+    values = ", ".join(f"a_{col}[i] AS {col}" for col in fields.values())
+    rounded = ", ".join(f"ROUND({col}, 9) + 0.0 AS {col}" for col in fields.values())
+    return f"""
+WITH p AS (
+  SELECT site, requested_at, payload_id,
+         CAST(json_extract(payload, '$.daily.time') AS VARCHAR[]) AS t,
+         {arrays}
+  FROM feed_payloads WHERE feed = '{feed}' AND json_valid(payload)),
+d AS (
+  SELECT site, requested_at, payload_id, t[i] AS day, {values}
+  FROM p, generate_series(1, len(t)) AS g(i) WHERE t IS NOT NULL),
+k AS (
+  SELECT *, TRY_CAST(day AS DATE) AS date FROM d WHERE regexp_full_match(day, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY site, date ORDER BY requested_at DESC, payload_id DESC) AS rn
+  FROM k WHERE date IS NOT NULL)
+SELECT site, date, {rounded} FROM r WHERE rn = 1
+"""
+
+
+WEATHER_FEED_SQL = _feed_sql("weather", WEATHER_FIELDS)
+MARINE_FEED_SQL = _feed_sql("marine", MARINE_FIELDS)
+
+HOLIDAY_CALENDAR_SQL = """
+SELECT DISTINCT TRY_CAST(k AS DATE) AS date
+FROM (SELECT unnest(json_keys(payload)) AS k FROM holiday_payloads
+      WHERE json_valid(payload) AND json_type(payload) = 'OBJECT')
+WHERE regexp_full_match(k, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(k AS DATE) IS NOT NULL
+"""

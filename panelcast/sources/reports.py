@@ -158,3 +158,19 @@ def discover_day_folders(report_files: DataFrame) -> DataFrame:
                     F.try_element_at(seg, F.lit(3)).alias("folder"), "path", "landed_at")
             .groupBy("site", "folder")
             .agg(F.countDistinct("path").alias("n_files"), F.max("landed_at").alias("last_landed")))
+
+
+# Reference SQL (DuckDB) for file versions and day folders.
+
+CURRENT_REPORT_VERSIONS_SQL = """
+SELECT path, MAX(landed_at) AS landed_at, arg_max(size_bytes, landed_at) AS size_bytes,
+       arg_max(content, landed_at) AS content, COUNT(DISTINCT landed_at) AS n_versions
+FROM report_files GROUP BY path
+"""
+
+DISCOVER_DAY_FOLDERS_SQL = """
+WITH s AS (SELECT string_split(path, '/') AS seg, path, landed_at FROM report_files)
+SELECT seg[2] AS site, seg[3] AS folder, COUNT(DISTINCT path) AS n_files, MAX(landed_at) AS last_landed
+FROM s WHERE len(seg) >= 4 AND seg[1] = 'data' AND regexp_full_match(seg[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+GROUP BY 1, 2
+"""

@@ -9,7 +9,8 @@ import os
 import pytest
 
 from conftest import assert_same_rows
-from panelcast.operators import evaluate, features
+from panelcast.operators import enrich, evaluate, features, sites
+from panelcast.sources import arrivals, feeds, reports
 from panelcast.plans import catalog
 
 CASES = {
@@ -24,6 +25,21 @@ CASES = {
     "trailing_year_history": (catalog.trailing_year_history, evaluate.TRAILING_YEAR_HISTORY_SQL),
     "rate_rule_accuracy": (catalog.rate_rule_accuracy, evaluate.RATE_RULE_ACCURACY_SQL),
 }
+CASES.update({
+    "weather_feed": (catalog.weather_feed, feeds.WEATHER_FEED_SQL),
+    "marine_feed": (catalog.marine_feed, feeds.MARINE_FEED_SQL),
+    "holiday_calendar": (catalog.holiday_calendar, feeds.HOLIDAY_CALENDAR_SQL),
+    "enrichment_gaps": (catalog.enrichment_gaps, enrich.ENRICHMENT_GAPS_SQL),
+    "fill_weather_gaps": (catalog.fill_weather_gaps, enrich.FILL_WEATHER_GAPS_SQL),
+    "fill_marine_gaps": (catalog.fill_marine_gaps, enrich.FILL_MARINE_GAPS_SQL),
+    "flag_holidays": (catalog.flag_holidays, enrich.FLAG_HOLIDAYS_SQL),
+    "current_report_versions": (catalog.current_report_versions, reports.CURRENT_REPORT_VERSIONS_SQL),
+    "discover_day_folders": (catalog.discover_day_folders, reports.DISCOVER_DAY_FOLDERS_SQL),
+    "parse_arrival_keys": (catalog.parse_arrival_keys, arrivals.PARSE_ARRIVAL_KEYS_SQL),
+    "distinct_arrivals": (catalog.distinct_arrivals, arrivals.DISTINCT_ARRIVALS_SQL),
+    "pending_days": (catalog.pending_days, sites.PENDING_DAYS_SQL),
+    "late_report_days": (catalog.late_report_days, sites.LATE_REPORT_DAYS_SQL),
+})
 CASES.update({name: (getattr(catalog, name), sql) for name, sql in features.FEATURE_FAMILY_SQL.items()})
 
 
