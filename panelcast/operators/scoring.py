@@ -141,7 +141,8 @@ def scoring_frame(history: DataFrame, configs: DataFrame, trees: DataFrame) -> D
     feature values as a name -> value map and a completeness flag.
 
     A model is usable when it names only known features; rows are complete
-    when every selected feature is non-NULL and finite.
+    when every selected feature is non-NULL and finite. Trees are not joined
+    here: callers attach them only to the rows they score.
     """
     names = [n for n in model_feature_names(configs, trees) if n in KNOWN_FEATURES or n.startswith(WEATHER_PREFIX)]
     vocab = [n[len(WEATHER_PREFIX):] for n in names if n.startswith(WEATHER_PREFIX)]
@@ -151,13 +152,9 @@ def scoring_frame(history: DataFrame, configs: DataFrame, trees: DataFrame) -> D
                                F.array(*[F.col(f"`{n}`").cast("double") for n in present])) \
         if present else F.create_map().cast("map<string,double>")
     rows = table.select("site", "date", values.alias("values"))
-    registry = model_in_force(configs)
-    usable = registry.where(F.forall("selected_features", _is_known))
-    packed = model_trees_packed(trees)
+    usable = model_in_force(configs).where(F.forall("selected_features", _is_known))
     complete = F.forall("selected_features", lambda f: _finite(F.try_element_at(F.col("values"), f)))
-    return (rows.join(usable, "site", "inner")
-            .join(packed, "model_id", "left")
-            .withColumn("complete", complete))
+    return rows.join(usable, "site", "inner").withColumn("complete", complete)
 
 
 def _finite(x: Column) -> Column:
@@ -171,8 +168,8 @@ def predicted_catch(raw: Column) -> Column:
 
 def score_site_models(history: DataFrame, configs: DataFrame, trees: DataFrame) -> DataFrame:
     """Score every complete row of every site with its own model (a backtest)."""
-    frame = scoring_frame(history, configs, trees).where(
-        F.col("complete") & F.col("trees").isNotNull() & (F.size("trees") > 0))
+    frame = (scoring_frame(history, configs, trees).where("complete")
+             .join(model_trees_packed(trees), "model_id", "inner").where(F.size("trees") > 0))
     raw = walk_trees(F.col("trees"), F.col("values"))
     return frame.select("site", "date", raw.alias("raw")).withColumn("predicted_catch", predicted_catch(F.col("raw")))
 
@@ -198,10 +195,11 @@ def forecast_next_day(history: DataFrame, configs: DataFrame, trees: DataFrame,
     'unknown_feature' or 'no_complete_row'.
     """
     frame = scoring_frame(history, configs, trees).where("complete")
-    newest = (frame.groupBy("site")
-              .agg(F.max_by(F.struct("date", "values", "trees", "threshold"), F.col("date")).alias("_r"))
+    newest = (frame.groupBy("site", "model_id")
+              .agg(F.max_by(F.struct("date", "values"), F.col("date")).alias("_r"))
+              .join(model_trees_packed(trees), "model_id", "left")
               .select("site", F.col("_r.date").alias("feature_date"),
-                      walk_trees(F.coalesce(F.col("_r.trees"), F.array()), F.col("_r.values")).alias("raw")))
+                      walk_trees(F.coalesce(F.col("trees"), F.array()), F.col("_r.values")).alias("raw")))
     history_sites = history.select("site").distinct().withColumn("_has_history", F.lit(True))
     registry = model_in_force(configs).select(
         "site", "threshold", F.forall("selected_features", _is_known).alias("_known"))
