@@ -43,47 +43,58 @@ def _feeds(t: TableSet) -> history_jobs.Feeds:
 # Sources and feeds -----------------------------------------------------------
 
 def weather_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Daily wind, precipitation and pressure per site and day from the newest landed weather response."""
     return tidy(feeds.weather_feed(_t(spark, root).feed_payloads))
 
 
 def marine_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Daily wave and swell values per site and day from the newest landed marine response."""
     return tidy(feeds.marine_feed(_t(spark, root).feed_payloads))
 
 
 def holiday_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct public holiday dates named by the landed holiday responses."""
     return feeds.holiday_calendar(_t(spark, root).holiday_payloads)
 
 
 def read_forecast_log(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast log with decisions typed as booleans; every row kept."""
     return tidy(evaluate.read_forecast_log(_t(spark, root).forecast_log))
 
 
 def current_report_versions(spark: SparkSession, root: str, at: str | None = None) -> DataFrame:
+    """The version in force of every report path (newest landed, optionally as of ``at``)."""
     return reports.current_report_versions(_t(spark, root).report_files, at)
 
 
 def discover_day_folders(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's YYYY-MM-DD day folders seen in landed paths, with file counts."""
     return reports.discover_day_folders(_t(spark, root).report_files)
 
 
 def read_daily_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every current head and body file as rows of header-to-cell maps."""
     return reports.read_daily_reports(_t(spark, root).report_files)
 
 
 def parse_arrival_keys(spark: SparkSession, root: str) -> DataFrame:
+    """The site and report day each notification names, or why it names none."""
     return arrivals.parse_arrival_keys(_t(spark, root).arrivals).drop("event_time")
 
 
 def distinct_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """One row per distinct notified object event, redeliveries collapsed."""
     return arrivals.distinct_arrivals(_t(spark, root).arrivals)
 
 
 def model_registry(spark: SparkSession, root: str) -> DataFrame:
+    """The model in force per site with its features, threshold and metadata."""
     t = _t(spark, root)
     return tidy(scoring.model_registry(t.model_configs, t.model_trees))
 
 
 def validate_model_configs(spark: SparkSession, root: str) -> DataFrame:
+    """Checks of every registered model: unknown names, unselected splits, bad trees."""
     t = _t(spark, root)
     return scoring.validate_model_configs(t.model_configs, t.model_trees)
 
@@ -91,28 +102,34 @@ def validate_model_configs(spark: SparkSession, root: str) -> DataFrame:
 # Ingest ------------------------------------------------------------------------
 
 def parse_report_heads(spark: SparkSession, root: str) -> DataFrame:
+    """Weather, visitors and water temperature from each day's current head file."""
     return tidy(ingest.parse_report_heads(_t(spark, root).report_files))
 
 
 def target_species_counts(spark: SparkSession, root: str) -> DataFrame:
+    """The horse mackerel total from each day's current body file."""
     return ingest.target_species_counts(_t(spark, root).report_files)
 
 
 def parse_daily_reports(spark: SparkSession, root: str) -> DataFrame:
+    """One daily record per report day from its head and body, or the reason it is rejected."""
     return tidy(ingest.parse_daily_reports(_t(spark, root).report_files))
 
 
 def resolve_sites(spark: SparkSession, root: str) -> DataFrame:
+    """Every site key seen in report paths, matched to the registered sites."""
     t = _t(spark, root)
     return tidy(sites.resolve_sites(t.report_files, t.sites))
 
 
 def pending_days(spark: SparkSession, root: str, target: str = TARGET) -> DataFrame:
+    """Per registered site, the days an update up to ``target`` must fetch."""
     t = _t(spark, root)
     return sites.pending_days(t.daily_history, t.sites, target)
 
 
 def late_report_days(spark: SparkSession, root: str) -> DataFrame:
+    """Report days landed at or before a site's mark, which updates skip."""
     t = _t(spark, root)
     return sites.late_report_days(t.daily_history, t.report_files)
 
@@ -120,16 +137,19 @@ def late_report_days(spark: SparkSession, root: str) -> DataFrame:
 # Enrichment --------------------------------------------------------------------
 
 def enrichment_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, the date range and count of days missing the sentinel feed column."""
     return enrich.enrichment_gaps(_t(spark, root).daily_history)
 
 
 def fill_weather_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The history's weather cells with gaps filled from the weather feed."""
     t = _t(spark, root)
     out = enrich.fill_weather_gaps(t.daily_history, feeds.weather_feed(t.feed_payloads))
     return tidy(out.select("site", "date", "wind_speed_max", "wind_direction", "precipitation", "pressure_msl"))
 
 
 def fill_marine_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """The history's wave and swell cells with wind-gap days filled from the marine feed."""
     t = _t(spark, root)
     out = enrich.fill_marine_gaps(t.daily_history, feeds.marine_feed(t.feed_payloads))
     return tidy(out.select("site", "date", "wave_height_max", "wave_direction", "wave_period_max",
@@ -137,16 +157,19 @@ def fill_marine_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_holidays(spark: SparkSession, root: str) -> DataFrame:
+    """The history's holiday cells filled from the holiday calendar."""
     t = _t(spark, root)
     return enrich.flag_holidays(t.daily_history, feeds.holiday_calendar(t.holiday_payloads)) \
         .select("site", "date", "is_holiday")
 
 
 def fill_moon_phase(spark: SparkSession, root: str, scale: float = enrich.MOON_SCALE) -> DataFrame:
+    """The history's moon phase cells filled with the astronomical phase (lunar-age scale)."""
     return tidy(enrich.fill_moon_phase(_t(spark, root).daily_history, scale).select("site", "date", "moon_phase"))
 
 
 def enrich_history(spark: SparkSession, root: str) -> DataFrame:
+    """The whole history with every empty feed, moon and holiday cell filled where possible."""
     t = _t(spark, root)
     f = _feeds(t)
     return tidy(enrich.enrich_history(t.daily_history, f.weather, f.marine, f.holidays))
@@ -155,47 +178,57 @@ def enrich_history(spark: SparkSession, root: str) -> DataFrame:
 # Evaluation --------------------------------------------------------------------
 
 def trailing_year_history(spark: SparkSession, root: str, as_of: str = AS_OF, days: int | None = 365) -> DataFrame:
+    """History rows from ``as_of`` minus ``days`` on, as the daily run reads them."""
     h = _t(spark, root).daily_history
     return tidy(evaluate.trailing_days(h, as_of, days).select(
         "site", "date", "aji_count", "visitors", "water_temp", "weather"))
 
 
 def latest_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """The newest logged forecast of each site and predicted day."""
     return tidy(evaluate.latest_forecasts(_t(spark, root).forecast_log))
 
 
 def label_actuals(spark: SparkSession, root: str, threshold: float = evaluate.ACTUAL_GO_THRESHOLD) -> DataFrame:
+    """History days with visitors, labelled as actual go days or not."""
     return evaluate.label_actuals(_t(spark, root).daily_history, threshold)
 
 
 def matched_decisions(spark: SparkSession, root: str) -> DataFrame:
+    """Each labelled day paired with the newest logged decision for it."""
     t = _t(spark, root)
     return evaluate.matched_decisions(t.daily_history, t.forecast_log)
 
 
 def prediction_span(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, the first and last predicted day of the log and its calendar span."""
     return evaluate.prediction_span(_t(spark, root).forecast_log)
 
 
 def go_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered site, precision and recall counts of logged go decisions, and the log span."""
     t = _t(spark, root)
     return evaluate.go_accuracy(t.forecast_log, t.daily_history, t.sites)
 
 
 def trailing_year_accuracy(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Accuracy counts with actuals from the trailing year only, as the daily run reports."""
     t = _t(spark, root)
     return evaluate.trailing_year_accuracy(t.forecast_log, t.daily_history, t.sites, as_of)
 
 
 def accuracy_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Precision and recall of each site as short text such as 1/8 (12%)."""
     return evaluate.accuracy_labels(go_accuracy(spark, root))
 
 
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's newest stored day: date, visitors, catch and catch per visitor."""
     return tidy(snapshot.latest_snapshot(_t(spark, root).daily_history))
 
 
 def rate_rule_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy of the seven-row mean catch-rate rule against actual go days, per site."""
     h = _t(spark, root).daily_history
     return evaluate.rate_rule_scores(series.daily_series(h.select("site", "date", "aji_count", "visitors")))
 
@@ -227,14 +260,17 @@ baseline_ratios = _family("baseline_ratios")
 
 
 def chronological_order(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's series rows numbered in date order from zero."""
     return series.chronological_order(_t(spark, root).daily_history)
 
 
 def weather_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """The previous row's weather text and one 0/1 column per weather value seen."""
     return features.weather_indicators(_t(spark, root).daily_history)
 
 
 def build_features(spark: SparkSession, root: str) -> DataFrame:
+    """The whole feature table of every site's series."""
     return tidy(features.build_features(_t(spark, root).daily_history))
 
 
@@ -247,16 +283,19 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
 # Scoring and the daily run -----------------------------------------------------
 
 def complete_feature_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per site with a usable model, its newest complete feature row and counts."""
     t = _t(spark, root)
     return scoring.complete_feature_rows(t.daily_history, t.model_configs, t.model_trees)
 
 
 def score_site_models(spark: SparkSession, root: str) -> DataFrame:
+    """Every complete row of every site scored with the site's own trees (a backtest)."""
     t = _t(spark, root)
     return tidy(scoring.score_site_models(t.daily_history, t.model_configs, t.model_trees))
 
 
 def forecast_next_day(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Each registered site's next-day forecast and go decision, or why it has none."""
     t = _t(spark, root)
     return tidy(scoring.forecast_next_day(t.daily_history, t.model_configs, t.model_trees, t.sites, as_of))
 
@@ -287,6 +326,7 @@ def daily_run(spark: SparkSession, root: str, as_of: str = AS_OF, created_at: st
 
 
 def daily_digest(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """One forecast message per group of sites, with a section per site."""
     t = _t(spark, root)
     results = daily.daily_run(t.daily_history, t.forecast_log, t.model_configs, t.model_trees, t.sites, as_of)
     return daily.daily_digest(results, sites=t.sites)
@@ -304,6 +344,7 @@ def backfill_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def backfill_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered site, day folders found, loaded and rejected by a full rebuild."""
     t = _t(spark, root)
     return history_jobs.backfill_summary(history_jobs.backfill_parse(t.report_files, t.sites), t.sites)
 
@@ -320,6 +361,7 @@ def incremental_update(spark: SparkSession, root: str, target: str = TARGET) ->
 
 
 def update_summary(spark: SparkSession, root: str, target: str = TARGET) -> DataFrame:
+    """Per registered site, rows added by an incremental update and the stored range after it."""
     t = _t(spark, root)
     updated = history_jobs.incremental_update(t.daily_history, t.report_files, t.sites, target)
     return history_jobs.update_summary(t.daily_history, updated, t.sites)

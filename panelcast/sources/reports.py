@@ -25,8 +25,8 @@ def read_report_folder(spark: SparkSession, root: str) -> DataFrame:
     shape. Paths are made relative to ``root``; the file modification time
     stands for the landing time."""
     prefix = root.rstrip("/") + "/"
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(prefix).select("value", "_metadata.file_path", "_metadata.file_modification_time",
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(prefix, wholetext=True).select("value", "_metadata.file_path", "_metadata.file_modification_time",
                                   "_metadata.file_size"))
     rel = F.regexp_replace(F.col("file_path"), r"^(file:)?/*", "/")
     base = F.regexp_replace(F.lit(prefix), r"^(file:)?/*", "/")
