@@ -16,8 +16,9 @@ and aggregations. Writing ``m0`` for a site's mark at the batch start and
 ``i``'s receipt time, the mark after ``i`` is ``max(m0, B_1..B_i)``. A day
 ``x`` is appended exactly when the first notification that can accept it
 (``F_x``) is also the first whose ``B`` reaches ``x`` (``G_x``); it then
-takes the values parsed at ``F_x``. Every step is keyed by notification or by
-``(site, day)``, so no site's notifications are collected into one task.
+takes the values parsed at ``F_x``. Steps are keyed by notification or by ``(site,
+day)``; the one window over a site's notifications (a running maximum that
+narrows each notification's range of open days) spans one micro-batch.
 """
 
 from __future__ import annotations
@@ -33,6 +34,7 @@ from panelcast.schemas import ARRIVALS_SCHEMA, BASE_COLUMNS, HISTORY_COLUMNS
 from panelcast.sources.arrivals import parse_arrival_keys
 from panelcast.sources.history_store import read_history_store, replace_sites
 from panelcast.sources.reports import report_path_parts
+from panelcast.session import shared_dir
 
 _ORDER = ["received_at", "arrival_id"]
 
@@ -58,7 +60,10 @@ def batch_appends(arrivals: DataFrame, history: DataFrame, report_files: DataFra
     files = (_keyed_files(report_files).join(marks, "site", "left")
              .join(first.select("site").distinct(), "site", "left_semi")
              .where(F.col("mark").isNull() | (F.col("date") > F.col("mark"))).drop("mark"))
-    states = day_states(files)
+    # Parsed once per batch and stored in the shared checkpoint folder: the
+    # states are read by three lookups below.
+    shared_dir(arrivals.sparkSession)
+    states = day_states(files).checkpoint(eager=True)
 
     # Sites without rows: the first notification whose own day parses starts them.
     empty = arrivals_m.where(F.col("mark").isNull()).select("site", "date", *_ORDER)
@@ -71,12 +76,23 @@ def batch_appends(arrivals: DataFrame, history: DataFrame, report_files: DataFra
                   .where((F.col("received_at") == F.col("_start_at")) & (F.col("arrival_id") == F.col("_start_id")))
                   .select(*BASE_COLUMNS))
 
+    # A notification whose own day parses at its receipt leaves the mark at
+    # or past that day, so the running maximum of such days over earlier
+    # notifications bounds the mark from below; ranges start there instead
+    # of at the batch-start mark, which keeps them to the days still open.
+    point_ok = _ok_pairs(arrivals_m.select("site", "date", *_ORDER), states).select(
+        "site", *_ORDER, F.col("date").alias("_ok_day"))
+    earlier = Window.partitionBy("site").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    bounded = (arrivals_m.join(point_ok, ["site", *_ORDER], "left")
+               .withColumn("_prev_ok", F.max("_ok_day").over(earlier)))
+
     # Every site with a mark (stored, or just started) continues with the
     # range rule for the notifications after its start.
-    later = (arrivals_m.join(starts, "site", "left")
+    later = (bounded.join(starts, "site", "left")
              .where(F.col("mark").isNotNull()
                     | (F.struct(*_ORDER) > F.struct(F.col("_start_at"), F.col("_start_id"))))
-             .select("site", "date", *_ORDER, F.coalesce("mark", "_start_day").alias("m0")))
+             .select("site", "date", *_ORDER,
+                     F.greatest(F.coalesce("mark", "_start_day"), F.col("_prev_ok")).alias("m0")))
     pairs = (later.where(F.col("date") > F.col("m0"))
              .select("site", *_ORDER, F.col("date").alias("target"),
                      F.explode(F.sequence(F.date_add("m0", 1), F.col("date"))).alias("date")))
