@@ -55,6 +55,8 @@ def replace_sites(spark: SparkSession, rows: DataFrame, path: str,
                 .select(*columns, BUCKET_COLUMN))
         new = new.unionByName(kept)
     shared_dir(spark)
-    staged = new.repartition(BUCKET_COLUMN).checkpoint(eager=True)
+    # Spread by (bucket, site): a large bucket is written by many tasks, and
+    # each file still holds whole sites.
+    staged = new.repartition(BUCKET_COLUMN, "site").checkpoint(eager=True)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COLUMN).parquet(path))
