@@ -54,6 +54,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     configured = _configured_checkpoint_dir(spark)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     master = spark.sparkContext.master
     if not master.startswith("local"):
