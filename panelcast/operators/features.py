@@ -82,16 +82,18 @@ def _windowed(base: DataFrame) -> DataFrame:
     """Columns that read earlier rows of the site: lags, frames, seasonal means."""
     columns = base.columns
     core = _core_sources(columns)
-    cols: dict[str, Column] = {"row_no": (F.row_number().over(site_order()) - 1).cast("int")}
+    order = site_order()
+    frames = {n: _past(n) for n in set(WINDOWS) | set(EXTERNAL_WINDOWS)}
+    cols: dict[str, Column] = {"row_no": (F.row_number().over(order) - 1).cast("int")}
     for k in LAGS:
         for prefix, src in core.items():
-            cols[f"{prefix}_lag{k}"] = F.lag(src, k).over(site_order())
+            cols[f"{prefix}_lag{k}"] = F.lag(src, k).over(order)
     externals = [c for c in EXTERNAL_SIX if c in columns]
     for c in externals:
         for k in EXTERNAL_LAGS:
-            cols[f"{c}_lag{k}"] = F.lag(c, k).over(site_order())
+            cols[f"{c}_lag{k}"] = F.lag(c, k).over(order)
     for n in WINDOWS:
-        frame = _past(n)
+        frame = frames[n]
         for prefix, src in core.items():
             cols[f"{prefix}_ma{n}"] = F.avg(src).over(frame)
             cols[f"{prefix}_std{n}"] = F.stddev_samp(src).over(frame)
@@ -99,7 +101,7 @@ def _windowed(base: DataFrame) -> DataFrame:
         cols[f"aji_pp_min{n}"] = F.min("aji_per_person").over(frame)
     for c in externals:
         for n in EXTERNAL_WINDOWS:
-            cols[f"{c}_ma{n}"] = F.avg(c).over(_past(n))
+            cols[f"{c}_ma{n}"] = F.avg(c).over(frames[n])
     for name, key in (("aji_pp_same_week_last_year", "week_of_year"),
                       ("aji_pp_month_avg", "month"),
                       ("aji_pp_dayofweek_avg", "dayofweek")):
@@ -114,10 +116,10 @@ def _windowed(base: DataFrame) -> DataFrame:
             site_order().rowsBetween(Window.unboundedPreceding, -2))
     if "water_temp" in columns:
         for k in sorted({1 + d for d in GRADIENT_SPANS} - set(LAGS)):
-            cols[f"_temp_lag{k}"] = F.lag("water_temp", k).over(site_order())
-        cols["temp_optimal_lag1"] = F.lag("temp_optimal", 1).over(site_order())
+            cols[f"_temp_lag{k}"] = F.lag("water_temp", k).over(order)
+        cols["temp_optimal_lag1"] = F.lag("temp_optimal", 1).over(order)
     if "weather" in columns:
-        cols["weather_lag1"] = F.lag("weather", 1).over(site_order())
+        cols["weather_lag1"] = F.lag("weather", 1).over(order)
     return base.withColumns(cols)
 
 
