@@ -60,3 +60,27 @@ def replace_sites(spark: SparkSession, rows: DataFrame, path: str,
     staged = new.repartition(BUCKET_COLUMN, "site").checkpoint(eager=True)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COLUMN).parquet(path))
+
+
+def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read a history exported as CSV (one header line, ISO dates) with the
+    stored schema; columns absent from the file are added as NULLs. A path
+    that does not exist reads as an empty history."""
+    columns = [f.name for f in HISTORY_SCHEMA.fields]
+    if not store_exists(spark, path):
+        return spark.createDataFrame([], HISTORY_SCHEMA)
+    raw = (spark.read.option("header", "true").option("mode", "FAILFAST")
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+    types = {f.name: f.dataType for f in HISTORY_SCHEMA.fields}
+    present = set(raw.columns)
+    return raw.select(*[(F.col(c).cast(types[c]) if c in present else F.lit(None).cast(types[c])).alias(c)
+                        for c in columns])
+
+
+def export_history_csv(history: DataFrame, path: str) -> None:
+    """Write a history as CSV files with a header, replacing the folder; rows
+    are sorted by site and date within each file and texts keep their spaces."""
+    columns = [f.name for f in HISTORY_SCHEMA.fields if f.name in history.columns]
+    (history.select(*columns).repartition("site").sortWithinPartitions("site", "date")
+     .write.mode("overwrite").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))

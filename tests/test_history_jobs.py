@@ -125,3 +125,14 @@ def test_backfill_summary_counts_and_errors(spark):
     assert summary["c"].error == "no_data" and summary["c"].first_date is None
     rows = history_jobs.backfill_rows(history_jobs.backfill_parse(files, reg))
     assert sorted(rows.columns) == sorted(BASE_COLUMNS)
+
+
+def test_history_csv_round_trip(spark, data_root):
+    from panelcast.sources.history_store import export_history_csv, read_history_csv
+
+    hist = spark.read.parquet(f"{data_root}/odd/daily_history.parquet")
+    folder = os.path.join(tempfile.mkdtemp(prefix="csv-"), "history")
+    export_history_csv(hist, folder)
+    back = read_history_csv(spark, folder)
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, hist.collect()), key=repr)
+    assert read_history_csv(spark, folder + "-absent").count() == 0
