@@ -221,3 +221,16 @@ def forecast_next_day(history: DataFrame, configs: DataFrame, trees: DataFrame,
         F.when(ok, value >= F.col("threshold")).alias("go_decision"),
         F.when(ok, F.col("threshold")).alias("threshold"),
         error.alias("error"))
+
+
+#: Reference SQL (DuckDB) for the model in force per site.
+MODEL_REGISTRY_SQL = """
+WITH c AS (
+  SELECT *, row_number() OVER (PARTITION BY site ORDER BY registered_at DESC, model_id DESC) AS rn
+  FROM model_configs),
+n AS (SELECT model_id, COUNT(DISTINCT tree) AS n_trees FROM model_trees GROUP BY model_id)
+SELECT c.site, c.model_id, COALESCE(c.model_type, 'lgbm_regressor') AS model_type,
+       COALESCE(c.trained_at, '') AS trained_at, c.selected_features, ROUND(c.threshold, 9) + 0.0 AS threshold,
+       COALESCE(n.n_trees, 0) AS n_trees
+FROM c LEFT JOIN n ON n.model_id = c.model_id WHERE c.rn = 1
+"""

@@ -103,3 +103,15 @@ SELECT d.site, d.date, d.mark,
        first_landed, last_landed, n_versions
 FROM d
 """
+
+RESOLVE_SITES_SQL = """
+WITH f AS (SELECT string_split(path, '/') AS seg FROM report_files WHERE starts_with(path, 'data/')),
+seen AS (
+  SELECT seg[2] AS site,
+         COUNT(DISTINCT CASE WHEN len(seg) >= 4 AND regexp_full_match(seg[3], '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                             THEN TRY_CAST(seg[3] AS DATE) END) AS n_days
+  FROM f WHERE len(seg) >= 3 GROUP BY 1)
+SELECT s.site, r.site IS NOT NULL AS known, ROUND(r.lat, 9) + 0.0 AS lat, ROUND(r.lon, 9) + 0.0 AS lon,
+       r.display_name, s.n_days
+FROM seen s LEFT JOIN sites r ON r.site = trim(s.site)
+"""

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows
-from panelcast.operators import enrich, evaluate, features, sites
+from panelcast.operators import enrich, evaluate, features, scoring, sites
 from panelcast.sources import arrivals, feeds, reports
 from panelcast.plans import catalog
 
@@ -39,6 +39,8 @@ CASES.update({
     "distinct_arrivals": (catalog.distinct_arrivals, arrivals.DISTINCT_ARRIVALS_SQL),
     "pending_days": (catalog.pending_days, sites.PENDING_DAYS_SQL),
     "late_report_days": (catalog.late_report_days, sites.LATE_REPORT_DAYS_SQL),
+    "resolve_sites": (catalog.resolve_sites, sites.RESOLVE_SITES_SQL),
+    "model_registry": (catalog.model_registry, scoring.MODEL_REGISTRY_SQL),
 })
 CASES.update({name: (getattr(catalog, name), sql) for name, sql in features.FEATURE_FAMILY_SQL.items()})
 
