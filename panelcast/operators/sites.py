@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-
 def resolve_sites(report_files: DataFrame, sites: DataFrame) -> DataFrame:
     """Every site segment seen in ``data/`` paths (as written), matched after
     trimming to the registered sites, with its number of valid day folders."""
@@ -66,15 +65,6 @@ def late_report_days(history: DataFrame, report_files: DataFrame) -> DataFrame:
                     "first_landed", "last_landed", "n_versions"))
 
 
-def registered_days(parsed: DataFrame, sites: DataFrame) -> DataFrame:
-    """Parsed report days of registered sites, keyed by the registered key:
-    a path's site segment matches a key after trimming white space."""
-    keys = sites.select(F.col("site").alias("_key")).distinct()
-    return (parsed.join(keys, F.trim(F.col("site")) == F.col("_key"), "inner")
-            .withColumn("site", F.col("_key")).drop("_key"))
-
-
-
 # Reference SQL (DuckDB) for pending and late report days.
 
 PENDING_DAYS_SQL = """
