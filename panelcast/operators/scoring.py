@@ -234,3 +234,38 @@ SELECT c.site, c.model_id, COALESCE(c.model_type, 'lgbm_regressor') AS model_typ
        COALESCE(n.n_trees, 0) AS n_trees
 FROM c LEFT JOIN n ON n.model_id = c.model_id WHERE c.rn = 1
 """
+
+_KNOWN_LIST_SQL = "[" + ", ".join("'" + n + "'" for n in KNOWN_FEATURES) + "]"
+
+#: Reference SQL (DuckDB) for the model checks.
+VALIDATE_MODEL_CONFIGS_SQL = f"""
+WITH t AS (SELECT DISTINCT model_id, tree, node, feature, split, "left", "right", value FROM model_trees),
+inner_bad AS (
+  SELECT DISTINCT n.model_id, n.tree FROM t n
+  LEFT JOIN t l ON l.model_id = n.model_id AND l.tree = n.tree AND l.node = n."left"
+  LEFT JOIN t r ON r.model_id = n.model_id AND r.tree = n.tree AND r.node = n."right"
+  WHERE n.feature IS NOT NULL AND (l.node IS NULL OR r.node IS NULL)),
+leaf_bad AS (SELECT DISTINCT model_id, tree FROM t WHERE feature IS NULL AND value IS NULL),
+trees AS (SELECT model_id, tree, bool_or(node = 0) AS has_root FROM t GROUP BY 1, 2),
+per_model AS (
+  SELECT tr.model_id, bool_or(NOT tr.has_root OR ib.model_id IS NOT NULL OR lb.model_id IS NOT NULL) AS any_bad
+  FROM trees tr
+  LEFT JOIN inner_bad ib ON ib.model_id = tr.model_id AND ib.tree = tr.tree
+  LEFT JOIN leaf_bad lb ON lb.model_id = tr.model_id AND lb.tree = tr.tree
+  GROUP BY 1),
+splits AS (SELECT DISTINCT model_id, feature FROM t WHERE feature IS NOT NULL),
+unsel AS (
+  SELECT c.model_id, bool_or(NOT list_contains(c.selected_features, s.feature)) AS unselected
+  FROM model_configs c JOIN splits s ON s.model_id = c.model_id GROUP BY 1),
+u AS (
+  SELECT c.model_id, c.site,
+         list_filter(c.selected_features,
+                     lambda x: NOT (list_contains({_KNOWN_LIST_SQL}, x) OR starts_with(x, '{WEATHER_PREFIX}'))) AS unknown
+  FROM model_configs c)
+SELECT u.model_id, u.site,
+       list_filter(u.unknown, lambda x, i: list_position(u.unknown, x) = i) AS unknown_features,
+       COALESCE(s.unselected, FALSE) AS unselected_splits,
+       COALESCE(p.any_bad, TRUE) AS bad_trees,
+       len(u.unknown) = 0 AND NOT COALESCE(s.unselected, FALSE) AND NOT COALESCE(p.any_bad, TRUE) AS ok
+FROM u LEFT JOIN unsel s ON s.model_id = u.model_id LEFT JOIN per_model p ON p.model_id = u.model_id
+"""

@@ -41,6 +41,7 @@ CASES.update({
     "late_report_days": (catalog.late_report_days, sites.LATE_REPORT_DAYS_SQL),
     "resolve_sites": (catalog.resolve_sites, sites.RESOLVE_SITES_SQL),
     "model_registry": (catalog.model_registry, scoring.MODEL_REGISTRY_SQL),
+    "validate_model_configs": (catalog.validate_model_configs, scoring.VALIDATE_MODEL_CONFIGS_SQL),
 })
 CASES.update({name: (getattr(catalog, name), sql) for name, sql in features.FEATURE_FAMILY_SQL.items()})
 
