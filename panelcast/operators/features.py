@@ -265,8 +265,8 @@ def weather_indicators(history: DataFrame) -> DataFrame:
 def default_feature_columns(features: DataFrame) -> list[str]:
     """Model input columns when a model names none: every numeric or boolean
     column except identifiers, raw measures and text, and except names holding
-    ``_count``. The three ISO-week columns are left out as well, as the
-    original column filter rejected their nullable integer type."""
+    ``_count``. The three ISO-week columns are left out as well, so existing
+    models trained on the default inputs keep their column set."""
     excluded = {"site", "date", "aji_count", "aji_per_person", "year", "weather", "tide",
                 "weather_lag1", "visitors", "water_temp", "target", "aji_count_log",
                 "aji_per_person_log", "weather_cat", "week_of_year", "week_sin", "week_cos"}
