@@ -20,7 +20,7 @@ from panelcast.operators.ingest import assemble_days
 from panelcast.operators.sites import history_marks, pending_days
 from panelcast.schemas import BASE_COLUMNS
 from panelcast.sources.history_store import replace_sites
-from panelcast.sources.reports import day_files
+from panelcast.sources.reports import newest_per_day, report_file_rows
 
 
 @dataclass
@@ -31,13 +31,23 @@ class Feeds:
     holidays: DataFrame | None = None
 
 
-def registered_day_files(report_files: DataFrame, sites: DataFrame, at: str | None = None) -> DataFrame:
+def registered_day_files(report_files: DataFrame, sites: DataFrame, at: str | None = None,
+                         days: DataFrame | None = None) -> DataFrame:
     """Current head and body files per report day of registered sites. A
     path's site segment names a registered site when it equals the key after
-    trimming white space; rows carry the registered key."""
+    trimming white space; rows carry the registered key.
+
+    File versions are matched to the registered keys (and, when ``days`` of
+    ``(site, date)`` is given, to those days) before versions are reduced,
+    so only the files of the wanted days are shuffled and parsed.
+    """
     keys = sites.select(F.col("site").alias("_key")).distinct()
-    return (day_files(report_files, at)
-            .join(keys, F.trim(F.col("site")) == F.col("_key"), "inner")
+    rows = report_file_rows(report_files, at).join(keys, F.trim(F.col("site")) == F.col("_key"), "inner")
+    if days is not None:
+        wanted = days.select(F.col("site").alias("_want"), F.col("date").alias("_day")).distinct()
+        rows = rows.join(wanted, (F.col("_key") == F.col("_want")) & (F.col("date") == F.col("_day")),
+                         "left_semi")
+    return (newest_per_day(rows, ("site", "date", "_key"))
             .withColumn("site", F.col("_key")).drop("_key"))
 
 
@@ -90,7 +100,7 @@ def new_report_rows(history: DataFrame, report_files: DataFrame, sites: DataFram
     (only the target for a site without history). Files of other days are
     dropped before any parsing."""
     pending = pending_days(history, sites, target).select("site", "date")
-    files = registered_day_files(report_files, sites).join(pending, ["site", "date"], "left_semi")
+    files = registered_day_files(report_files, sites, days=pending)
     return assemble_days(files).where(F.col("error").isNull()).select(*BASE_COLUMNS)
 
 

@@ -61,29 +61,37 @@ def report_path_parts(path: Column) -> dict[str, Column]:
     }
 
 
-def day_files(report_files: DataFrame, at: str | None = None) -> DataFrame:
-    """One row per ``(site, date)`` having a head or body file: the content of
-    the version in force of each (NULL when that file is missing).
-
-    Versions are reduced with a partial aggregation before the shuffle, so a
-    path re-landed many times costs one row per map task.
-    """
+def report_file_rows(report_files: DataFrame, at: str | None = None) -> DataFrame:
+    """Head and body file versions with the site segment, day and kind of
+    their path (versions landed after ``at`` dropped)."""
     files = report_files
     if at is not None:
         files = files.where(F.col("landed_at") <= F.lit(at).cast("timestamp"))
     parts = report_path_parts(F.col("path"))
-    keyed = files.select(parts["site"].alias("site"), parts["date"].alias("date"),
-                         parts["kind"].alias("kind"), "landed_at", "content").where(F.col("site").isNotNull())
+    return (files.select(parts["site"].alias("site"), parts["date"].alias("date"),
+                         parts["kind"].alias("kind"), "landed_at", "content")
+            .where(F.col("site").isNotNull()))
+
+
+def newest_per_day(rows: DataFrame, keys: tuple[str, ...] = ("site", "date")) -> DataFrame:
+    """Per day, the content of the newest head and body version (NULL when
+    that file is missing). A partial aggregation runs before the shuffle, so
+    a path re-landed many times costs one row per map task."""
 
     def newest(kind: str) -> Column:
         return F.max(F.when(F.col("kind") == kind, F.struct("landed_at", "content"))).alias(kind)
 
-    return (keyed.groupBy("site", "date").agg(newest("head"), newest("body"))
-            .select("site", "date",
-                    F.col("head.content").alias("head_content"),
+    return (rows.groupBy(*keys).agg(newest("head"), newest("body"))
+            .select(*keys, F.col("head.content").alias("head_content"),
                     F.col("body.content").alias("body_content")))
 
 
+def day_files(report_files: DataFrame, at: str | None = None) -> DataFrame:
+    """One row per ``(site, date)`` having a head or body file: the content of
+    the version in force of each (NULL when that file is missing)."""
+    return newest_per_day(report_file_rows(report_files, at))
+
+
 def pinned(df: DataFrame, name: str, value: Column) -> DataFrame:
     """Add column ``name`` computed exactly once per row.
 
