@@ -33,19 +33,12 @@ from panelcast.plans.history_jobs import Feeds
 from panelcast.schemas import ARRIVALS_SCHEMA, BASE_COLUMNS, HISTORY_COLUMNS
 from panelcast.sources.arrivals import parse_arrival_keys
 from panelcast.sources.history_store import read_history_store, replace_sites
-from panelcast.sources.reports import report_path_parts
+from panelcast.sources.reports import report_file_rows
 from panelcast.session import shared_dir
 
 _ORDER = ["received_at", "arrival_id"]
 
 
-def _keyed_files(report_files: DataFrame) -> DataFrame:
-    parts = report_path_parts(F.col("path"))
-    return (report_files.select(parts["site"].alias("site"), parts["date"].alias("date"),
-                                parts["kind"].alias("kind"), "landed_at", "content")
-            .where(F.col("site").isNotNull()))
-
-
 def batch_appends(arrivals: DataFrame, history: DataFrame, report_files: DataFrame,
                   sites: DataFrame) -> DataFrame:
     """The days a batch of notifications appends, in base history columns."""
@@ -57,7 +50,7 @@ def batch_appends(arrivals: DataFrame, history: DataFrame, report_files: DataFra
              .select("_a.*"))
     marks = history_marks(history.join(first.select("site").distinct(), "site", "left_semi"))
     arrivals_m = first.join(marks, "site", "left")
-    files = (_keyed_files(report_files).join(marks, "site", "left")
+    files = (report_file_rows(report_files).join(marks, "site", "left")
              .join(first.select("site").distinct(), "site", "left_semi")
              .where(F.col("mark").isNull() | (F.col("date") > F.col("mark"))).drop("mark"))
     # Parsed once per batch and stored in the shared checkpoint folder: the
