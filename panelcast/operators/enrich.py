@@ -150,3 +150,46 @@ FROM daily_history h LEFT JOIN cal c ON c.date = h.date
 FILL_WEATHER_GAPS_SQL = _weather_fill_sql()
 FILL_MARINE_GAPS_SQL = _marine_fill_sql()
 FLAG_HOLIDAYS_SQL = _holiday_sql()
+
+
+def _moon_sql(date: str = "date", scale: float = MOON_SCALE) -> str:
+    t = f"((CAST(datediff('day', DATE '1970-01-01', {date}) AS DOUBLE) + 2440587.5 - 2451545.0) / 36525.0)"
+    d = f"(297.8501921 + 445267.1114034 * {t})"
+    m = f"(357.5291092 + 35999.0502909 * {t})"
+    n = f"(134.9633964 + 477198.8675055 * {t})"
+    r = "(pi() / 180.0)"
+    e = (f"({d} + 6.289 * sin({n} * {r}) - 2.1 * sin({m} * {r}) + 1.274 * sin((2.0 * {d} - {n}) * {r}) "
+         f"+ 0.658 * sin(2.0 * {d} * {r}) + 0.214 * sin(2.0 * {n} * {r}) + 0.11 * sin({d} * {r}))")
+    return f"({float(scale)} * ((({e} % 360.0) + 360.0) % 360.0) / 360.0)"
+
+
+FILL_MOON_PHASE_SQL = f"""
+SELECT site, date, ROUND(COALESCE(moon_phase, {_moon_sql()}), 9) + 0.0 AS moon_phase FROM daily_history
+"""
+
+
+def _enrich_sql() -> str:
+    from panelcast.sources.feeds import HOLIDAY_CALENDAR_SQL, MARINE_FEED_SQL, WEATHER_FEED_SQL
+
+    def fill(c: str, feed: str) -> str:
+        return (f"ROUND(CASE WHEN h.date BETWEEN g.start AND g.\"end\" THEN COALESCE(h.{c}, {feed}.{c}) "
+                f"ELSE h.{c} END, 9) + 0.0 AS {c}")
+
+    cols = [fill(c, "w") for c in WEATHER_COLUMNS] + [fill(c, "m") for c in MARINE_COLUMNS]
+    return f"""
+WITH gaps AS ({ENRICHMENT_GAPS_SQL}), w AS ({WEATHER_FEED_SQL}), m AS ({MARINE_FEED_SQL}),
+cal AS ({HOLIDAY_CALENDAR_SQL})
+SELECT h.site, h.date, h.aji_count, h.visitors, ROUND(h.water_temp, 9) + 0.0 AS water_temp, h.weather,
+       {", ".join(cols)},
+       ROUND(COALESCE(h.moon_phase, {_moon_sql("h.date")}), 9) + 0.0 AS moon_phase,
+       CAST(CASE WHEN (SELECT COUNT(*) FROM cal) = 0 THEN h.is_holiday
+                 ELSE COALESCE(h.is_holiday, CASE WHEN c.date IS NULL THEN 0 ELSE 1 END) END AS INTEGER) AS is_holiday
+FROM daily_history h
+LEFT JOIN gaps g ON g.site = h.site
+LEFT JOIN w ON w.site = h.site AND w.date = h.date
+LEFT JOIN m ON m.site = h.site AND m.date = h.date
+LEFT JOIN cal c ON c.date = h.date
+"""
+
+
+ENRICH_HISTORY_SQL = _enrich_sql()

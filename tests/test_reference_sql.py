@@ -33,6 +33,8 @@ CASES.update({
     "fill_weather_gaps": (catalog.fill_weather_gaps, enrich.FILL_WEATHER_GAPS_SQL),
     "fill_marine_gaps": (catalog.fill_marine_gaps, enrich.FILL_MARINE_GAPS_SQL),
     "flag_holidays": (catalog.flag_holidays, enrich.FLAG_HOLIDAYS_SQL),
+    "fill_moon_phase": (catalog.fill_moon_phase, enrich.FILL_MOON_PHASE_SQL),
+    "enrich_history": (catalog.enrich_history, enrich.ENRICH_HISTORY_SQL),
     "current_report_versions": (catalog.current_report_versions, reports.CURRENT_REPORT_VERSIONS_SQL),
     "discover_day_folders": (catalog.discover_day_folders, reports.DISCOVER_DAY_FOLDERS_SQL),
     "parse_arrival_keys": (catalog.parse_arrival_keys, arrivals.PARSE_ARRIVAL_KEYS_SQL),
