@@ -30,7 +30,8 @@ WORDS = 5
 #: Least similarity in percent.
 PERCENT = 75
 #: Shingles that one task counts or compares together, about.
-TILE_SHINGLES = 4 << 20
+TILE_SHINGLES = 2 << 20
+_DEALT_TOGETHER = 1 << 20
 _BITMAP_WORDS = 8
 _DOC_BITS = 13
 _SLICE_BYTES = 1 << 20
@@ -126,19 +127,29 @@ def _shared_shingles(docs: DataFrame, bits: int) -> DataFrame:
     A shingle is known by its first ``bits`` + 32 hash bits. The first ``bits``
     name the task that counts it.
     """
+    def packed(docs: list[int], sets: list[np.ndarray]) -> pd.DataFrame:
+        ids = np.repeat(np.array(docs, "int64"), [len(s) for s in sets])
+        keys = np.concatenate(sets) >> np.uint64(32 - bits)
+        tile, high = (keys >> np.uint64(32)).astype("int64"), ids >> 32
+        order = np.lexsort((ids, high, tile))
+        tile, high = tile[order], high[order]
+        low, rest = ids[order].astype("uint32"), keys[order].astype("uint32")
+        cuts = [0, *(np.flatnonzero((np.diff(tile) != 0) | (np.diff(high) != 0)) + 1).tolist(), len(order)]
+        return pd.DataFrame([(tile[a], high[a], low[a:b].tobytes(), rest[a:b].tobytes())
+                             for a, b in zip(cuts, cuts[1:])], columns=["tile", "high", "ids", "keys"])
+
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sets = list(shingle_sets(batch["text"].tolist()))
-            ids = np.repeat(batch["id"].to_numpy("int64"), [len(s) for s in sets])
-            keys = np.concatenate(sets) >> np.uint64(32 - bits)
-            parts = ((keys >> np.uint64(32)).astype("int64"), ids >> 32)
-            order = np.lexsort((ids, parts[1], parts[0]))
-            tile, high = parts[0][order], parts[1][order]
-            low, rest = ids[order].astype("uint32"), keys[order].astype("uint32")
-            edges = np.flatnonzero((np.diff(tile) != 0) | (np.diff(high) != 0)) + 1
-            cuts = [0, *edges.tolist(), len(order)] if len(order) else [0]
-            yield pd.DataFrame([(tile[a], high[a], low[a:b].tobytes(), rest[a:b].tobytes())
-                                for a, b in zip(cuts, cuts[1:])], columns=["tile", "high", "ids", "keys"])
+            ids, sets, held = [], [], 0
+            for doc, found in zip(batch["id"].tolist(), shingle_sets(batch["text"].tolist())):
+                ids.append(doc)
+                sets.append(found)
+                held += len(found)
+                if held >= _DEALT_TOGETHER:
+                    yield packed(ids, sets)
+                    ids, sets, held = [], [], 0
+            if held:
+                yield packed(ids, sets)
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
         ids = np.concatenate([np.frombuffer(b, "uint32").astype("int64") + (h << 32)
