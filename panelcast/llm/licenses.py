@@ -65,7 +65,7 @@ def canonical_lines(text: Column) -> Column:
         plain = F.replace(plain, F.lit(spelling), F.lit(word))
     # A line that states an owner: the word or sign followed by a year or by "by".
     owned = r"^(copyright|©|c (?=\d{4}))( ?(copyright|c|©))* ?(\d{4}.*|by .*|$)"
-    return F.filter(F.transform(F.split(plain, r"[\r\n]+"), F.trim),
+    return F.filter(F.transform(F.split(plain, r"[\r\n]+"), lambda line: F.trim(line)),
                     lambda line: (line != "") & (line != "all rights reserved") & ~line.rlike(owned))
 
 
