@@ -18,14 +18,23 @@ NULL_TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "None", "nan", "NaN", "#N/A",
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 ASCII_DIGITS = "0123456789"
 
-# A line break that is not inside a double-quoted cell: an even number of
-# quotes follows it up to the end of the text.
-_RECORD_BREAK = r'\r?\n(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A record: text, quoted parts with line breaks of their own, and stray quotes, up
+# to a line end. The quantifiers never give characters back, so the work is linear
+# and the stack stays flat however long a cell or a file is.
+_RECORD = r'((?:[^"\r\n]++|"(?:[^"]++|"")*+"|\r(?!\n)|")++)'
 
 # One cell, preceded by its comma: a quoted cell (quotes doubled inside) or a
 # run of anything but commas. Each record is given a leading comma so that no
 # match is empty.
-_CELL = r',("(?:[^"]|"")*"|[^,]*)'
+_CELL = r',("(?:[^"]++|"")*+"|[^,]*+)'
+
+#: White space at either end, of any kind: tabs, no-break and full-width spaces too.
+_OUTER_SPACE = r"^[\s\p{Z}]++|[\s\p{Z}]+$"
+
+
+def strip_space(text: Column) -> Column:
+    """Remove leading and trailing white space of every kind."""
+    return F.regexp_replace(text, _OUTER_SPACE, "")
 
 
 def records(text: Column) -> Column:
@@ -34,15 +43,15 @@ def records(text: Column) -> Column:
     A leading byte-order mark is dropped, LF and CRLF both end a record, and a
     line break inside a quoted cell belongs to the cell.
     """
-    body = F.regexp_replace(text, "^﻿", "")
-    lines = F.split(body, _RECORD_BREAK)
+    body = F.regexp_replace(text, "^\ufeff", "")
+    lines = F.regexp_extract_all(body, F.lit(_RECORD), 1)
     return F.filter(lines, lambda line: F.length(F.regexp_replace(line, "\r$", "")) > 0)
 
 
 def unquote_cell(cell: Column) -> Column:
     """Remove the enclosing double quotes of a cell and undouble inner quotes."""
     quoted = cell.startswith('"') & cell.endswith('"') & (F.length(cell) >= 2)
-    middle = F.regexp_extract(cell, r'(?s)^"(.*)"$', 1)
+    middle = F.substring(cell, F.lit(2), F.length(cell) - 2)
     return F.when(quoted, F.regexp_replace(middle, '""', '"')).otherwise(cell)
 
 

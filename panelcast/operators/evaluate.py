@@ -123,7 +123,7 @@ def trailing_year_accuracy(log: DataFrame, history: DataFrame, sites: DataFrame,
 def accuracy_text(hits: Column, total: Column) -> Column:
     """'hits/total (pct%)' with the percentage rounded half to even; '0/0'
     when ``total`` is 0."""
-    pct = F.rint(hits.cast("double") / total.cast("double") * F.lit(100.0)).cast("bigint")
+    pct = F.rint(F.lit(100.0) * hits.cast("double") / total.cast("double")).cast("bigint")
     text = F.format_string("%d/%d (%d%%)", hits.cast("bigint"), total.cast("bigint"), pct)
     return F.when(total == 0, F.lit("0/0")).otherwise(text)
 
@@ -250,11 +250,11 @@ WITH acc AS ({GO_ACCURACY_SQL})
 SELECT site,
        CASE WHEN precision_total = 0 THEN '0/0' ELSE
          precision_hits || '/' || precision_total || ' ('
-         || CAST(round_even(precision_hits::DOUBLE / precision_total * 100, 0) AS BIGINT) || '%)' END
+         || CAST(round_even(100.0::DOUBLE * precision_hits / precision_total, 0) AS BIGINT) || '%)' END
          AS precision_text,
        CASE WHEN recall_total = 0 THEN '0/0' ELSE
          recall_hits || '/' || recall_total || ' ('
-         || CAST(round_even(recall_hits::DOUBLE / recall_total * 100, 0) AS BIGINT) || '%)' END
+         || CAST(round_even(100.0::DOUBLE * recall_hits / recall_total, 0) AS BIGINT) || '%)' END
          AS recall_text
 FROM acc
 """

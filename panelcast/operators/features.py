@@ -267,9 +267,9 @@ def default_feature_columns(features: DataFrame) -> list[str]:
     column except identifiers, raw measures and text, and except names holding
     ``_count``. The three ISO-week columns are left out as well, so existing
     models trained on the default inputs keep their column set."""
-    excluded = {"site", "date", "aji_count", "aji_per_person", "year", "weather", "tide",
-                "weather_lag1", "visitors", "water_temp", "target", "aji_count_log",
-                "aji_per_person_log", "weather_cat", "week_of_year", "week_sin", "week_cos"}
+    excluded = {"site", "date", "aji_count", "aji_per_person", "year", "weather",
+                "weather_lag1", "visitors", "water_temp", "week_of_year", "week_sin", "week_cos",
+                "row_no", "moon_phase_mean"}
     numeric = ("int", "bigint", "double", "float", "boolean", "smallint", "tinyint")
     return [name for name, dtype in features.dtypes
             if name not in excluded and "_count" not in name and dtype in numeric]

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import round2_half_even
-from panelcast.operators.features import DERIVED_FEATURES, WEATHER_PREFIX, feature_table
+from panelcast.operators.features import DERIVED_FEATURES, WEATHER_PREFIX, default_feature_columns, feature_table
 from panelcast.schemas import HISTORY_COLUMNS
 
 #: Model type recorded when a config names none.
@@ -157,6 +157,25 @@ def scoring_frame(history: DataFrame, configs: DataFrame, trees: DataFrame) -> D
     return rows.join(usable, "site", "inner").withColumn("complete", complete)
 
 
+def model_inputs(features: DataFrame, configs: DataFrame) -> DataFrame:
+    """The inputs of each site's model for every feature row, in the model's order.
+
+    Returns ``site``, ``date``, ``feature_names`` and ``feature_values``. A site
+    without a model gets the default inputs. A name that no feature has keeps its
+    place with a null value.
+    """
+    numeric = ("int", "bigint", "double", "float", "boolean", "smallint", "tinyint")
+    columns = [name for name, kind in features.dtypes if kind in numeric]
+    values = F.map_from_arrays(F.array(*[F.lit(c) for c in columns]),
+                               F.array(*[F.col(f"`{c}`").cast("double") for c in columns]))
+    default = F.array(*[F.lit(c) for c in default_feature_columns(features)])
+    models = model_in_force(configs).select("site", "selected_features")
+    return (features.select("site", "date", values.alias("_values")).join(models, "site", "left")
+            .select("site", "date", "_values", F.coalesce("selected_features", default).alias("feature_names"))
+            .select("site", "date", "feature_names", F.transform(
+                "feature_names", lambda name: F.try_element_at("_values", name)).alias("feature_values")))
+
+
 def _finite(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf")))
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.text import strip_space
+
 
 def resolve_sites(report_files: DataFrame, sites: DataFrame) -> DataFrame:
     """Every site segment seen in ``data/`` paths (as written), matched after
@@ -20,7 +22,7 @@ def resolve_sites(report_files: DataFrame, sites: DataFrame) -> DataFrame:
             .groupBy("site").agg(F.countDistinct("_day").alias("n_days")))
     registered = sites.select(F.col("site").alias("_key"), "lat", "lon", "display_name",
                               F.lit(True).alias("_known"))
-    return (seen.join(registered, F.trim(F.col("site")) == F.col("_key"), "left")
+    return (seen.join(registered, strip_space(F.col("site")) == F.col("_key"), "left")
             .select("site", F.coalesce("_known", F.lit(False)).alias("known"),
                     "lat", "lon", "display_name", "n_days"))
 

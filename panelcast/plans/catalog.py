@@ -275,9 +275,9 @@ def build_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """Default model inputs of every series row (all numeric features but the
-    excluded names)."""
-    return tidy(features.feature_matrix(features.build_features(_t(spark, root).daily_history)))
+    """The inputs of each site's model for every stored day, in the model's order."""
+    t = _t(spark, root)
+    return scoring.model_inputs(features.build_features(t.daily_history), t.model_configs)
 
 
 # Scoring and the daily run -----------------------------------------------------
@@ -291,7 +291,7 @@ def complete_feature_rows(spark: SparkSession, root: str) -> DataFrame:
 def score_site_models(spark: SparkSession, root: str) -> DataFrame:
     """Every complete row of every site scored with the site's own trees (a backtest)."""
     t = _t(spark, root)
-    return tidy(scoring.score_site_models(t.daily_history, t.model_configs, t.model_trees))
+    return scoring.score_site_models(t.daily_history, t.model_configs, t.model_trees)
 
 
 def forecast_next_day(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -326,10 +326,10 @@ def daily_run(spark: SparkSession, root: str, as_of: str = AS_OF, created_at: st
 
 
 def daily_digest(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
-    """One forecast message per group of sites, with a section per site."""
+    """One forecast message per digest list, with a section per requested site."""
     t = _t(spark, root)
     results = daily.daily_run(t.daily_history, t.forecast_log, t.model_configs, t.model_trees, t.sites, as_of)
-    return daily.daily_digest(results, sites=t.sites)
+    return daily.daily_digest(results, daily.digest_requests(t.digest_lists))
 
 
 # History jobs ------------------------------------------------------------------

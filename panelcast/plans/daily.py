@@ -9,12 +9,11 @@ error and no log row; the other sites are unaffected.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import round2_half_even
+from panelcast.functions.text import strip_space
 from panelcast.operators.evaluate import accuracy_text, go_accuracy, trailing_days
 from panelcast.operators.scoring import forecast_next_day, model_registry
 from panelcast.operators.snapshot import latest_snapshot
@@ -22,8 +21,6 @@ from panelcast.sources.forecast_log import append_to_log, log_rows
 
 #: Days of history a daily run looks back.
 HISTORY_DAYS = 365
-#: Sites per digest message when no grouping is requested.
-DIGEST_GROUP_SIZE = 50
 
 
 def daily_run(history: DataFrame, log: DataFrame, configs: DataFrame, trees: DataFrame,
@@ -34,7 +31,7 @@ def daily_run(history: DataFrame, log: DataFrame, configs: DataFrame, trees: Dat
     forecast = forecast_next_day(recent, configs, trees, sites, as_of)
     snapshot = latest_snapshot(recent).withColumnRenamed("error", "snapshot_error")
     accuracy = go_accuracy(log, recent, sites)
-    names = sites.select("site", F.trim(F.coalesce("display_name", "site")).alias("display_name"))
+    names = sites.select("site", strip_space(F.coalesce("display_name", "site")).alias("display_name"))
     joined = (forecast.join(names, "site", "left").join(snapshot, "site", "left")
               .join(accuracy, "site", "left"))
     error = F.coalesce(F.col("error"), F.when(F.col("snapshot_error").isNotNull(), F.col("snapshot_error")))
@@ -54,14 +51,18 @@ def log_daily_run(results: DataFrame, configs: DataFrame, trees: DataFrame,
     return rows
 
 
-def default_requests(sites: DataFrame, group_size: int = DIGEST_GROUP_SIZE) -> DataFrame:
-    """Digest requests when none are given: sites spread by a hash of their key
-    over enough groups to hold about ``group_size`` sites each, listed in key
-    order within a group."""
-    keys = sites.select("site").distinct()
-    groups = max(1, math.ceil(keys.count() / group_size))
-    group = F.format_string("digest-%04d", F.pmod(F.xxhash64("site"), F.lit(groups)).cast("int"))
-    return keys.select("site", group.alias("group"), F.col("site").alias("position"))
+def digest_requests(lists: DataFrame) -> DataFrame:
+    """The sites that each digest list asks for, in the order it names them.
+
+    ``lists`` has ``list_id``, ``topic`` and ``sites``, keys separated by commas.
+    White space and case don't matter, empty items are skipped and a repeated key
+    counts once, at its first place. Returns ``list_id``, ``topic``, ``site`` and
+    ``position``. A list's sites depend on its request alone.
+    """
+    keys = F.filter(F.transform(F.split("sites", ","), lambda k: F.lower(strip_space(k))), lambda k: k != "")
+    topic = strip_space(F.col("topic"))
+    return lists.select("list_id", F.when(topic != "", topic).alias("topic"),
+                        F.posexplode(F.array_distinct(keys)).alias("position", "site"))
 
 
 def _section() -> F.Column:
@@ -82,19 +83,21 @@ def _section() -> F.Column:
     return F.when(F.col("error").isNull(), ok).otherwise(failed)
 
 
-def daily_digest(results: DataFrame, requests: DataFrame | None = None,
-                 sites: DataFrame | None = None) -> DataFrame:
-    """One message per request group with a section per site in request order,
-    error sections included; a group in which every site failed gets none."""
-    if requests is None:
-        requests = default_requests(sites if sites is not None else results.select("site"))
-    sections = (results.join(requests, "site", "inner")
-                .select("group", "position", "prediction_date", (F.col("error").isNull()).alias("ok"),
-                        _section().alias("section")))
-    per_group = sections.groupBy("group").agg(
+def daily_digest(results: DataFrame, requests: DataFrame) -> DataFrame:
+    """One message per requested list with a section per site in request order.
+
+    A site that failed or isn't registered gets an error section. A list in which
+    every site failed gets no message. ``requests`` is as ``digest_requests`` returns
+    it.
+    """
+    known = results.select("site", "prediction_date", F.col("error").isNull().alias("ok"), _section().alias("section"))
+    unknown = F.format_string("== %s ==\nForecast failed: the site is not registered", F.col("site"))
+    sections = (requests.join(known, "site", "left")
+                .withColumn("section", F.coalesce("section", unknown)))
+    per_list = sections.groupBy("list_id", "topic").agg(
         F.max(F.when(F.col("ok"), F.col("prediction_date"))).alias("prediction_date"),
         F.array_sort(F.collect_list(F.struct("position", "section"))).alias("_s"))
-    return (per_group.where(F.col("prediction_date").isNotNull())
-            .select("group", "prediction_date",
+    return (per_list.where(F.col("prediction_date").isNotNull())
+            .select("list_id", "topic", "prediction_date",
                     F.format_string("Catch forecast for %s", F.date_format("prediction_date", "yyyy-MM-dd")).alias("subject"),
                     F.array_join(F.transform("_s", lambda s: s["section"]), "\n\n").alias("body")))

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.functions.text import strip_space
 from panelcast.operators.enrich import enrich_history
 from panelcast.operators.ingest import assemble_days
 from panelcast.operators.sites import history_marks, pending_days
@@ -42,13 +43,13 @@ def registered_day_files(report_files: DataFrame, sites: DataFrame, at: str | No
     so only the files of the wanted days are shuffled and parsed.
     """
     keys = sites.select(F.col("site").alias("_key")).distinct()
-    rows = report_file_rows(report_files, at).join(keys, F.trim(F.col("site")) == F.col("_key"), "inner")
+    rows = report_file_rows(report_files, at).join(keys, strip_space(F.col("site")) == F.col("_key"), "inner")
     if days is not None:
         wanted = days.select(F.col("site").alias("_want"), F.col("date").alias("_day")).distinct()
         rows = rows.join(wanted, (F.col("_key") == F.col("_want")) & (F.col("date") == F.col("_day")),
                          "left_semi")
-    return (newest_per_day(rows, ("site", "date", "_key"))
-            .withColumn("site", F.col("_key")).drop("_key"))
+    # Two spellings of a site are one site: its newest files count.
+    return newest_per_day(rows.withColumn("site", F.col("_key")).drop("_key"), ("site", "date"))
 
 
 def backfill_parse(report_files: DataFrame, sites: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("sites", "report_files", "arrivals", "daily_history", "feed_payloads",
-          "holiday_payloads", "model_configs", "model_trees", "forecast_log")
+          "holiday_payloads", "model_configs", "model_trees", "forecast_log", "digest_lists")
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
