@@ -67,12 +67,15 @@ def scan_unseen(docs: DataFrame, ledger: DataFrame | None = None, id_col: str =
     """
     versions = docs.select(F.col(id_col).alias("path"), F.col(text_col).alias("content"),
                            blob_of(text_col).alias("blob"))
-    first = versions.groupBy("blob").agg(F.min("path").alias("path"))
+    # Most blobs have one row, so only the repeated ones are joined to choose theirs.
+    repeated = (versions.groupBy("blob").agg(F.min("path").alias("first"), F.count("*").alias("rows"))
+                .where("rows > 1").select("blob", "first"))
+    rows = (versions.join(small_or_shuffled(stored(repeated, "repeated-blobs"), 160).withColumn("again", F.lit(True)),
+                          "blob", "left")
+            .where(F.col("again").isNull() | F.col("path").eqNullSafe(F.col("first"))))
     if ledger is not None:
-        first = first.join(ledger.where(F.col("rules_version") == RULES_VERSION).select("blob"), "blob", "left_anti")
-    unseen = small_or_shuffled(stored(first, "unseen-blobs"), 160).alias("u")
-    rows = versions.alias("v").join(
-        unseen, (F.col("v.blob") == F.col("u.blob")) & F.col("v.path").eqNullSafe(F.col("u.path")), "left_semi")
+        seen = ledger.where(F.col("rules_version") == RULES_VERSION).select("blob")
+        rows = rows.join(small_or_shuffled(seen, 128), "blob", "left_anti")
     scanned = (rows.select("blob", F.lit(RULES_VERSION).alias("rules_version"),
                            _spans_of(F.col("content")).alias("spans"))
                .dropDuplicates(["blob"]))
