@@ -82,11 +82,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
 
     Returns ``id_col``, ``license_id`` (the licence that the whole text is, else
     null), ``notices`` (sorted ids of the licences that its lines name) and
-    ``text_digest`` (of the canonical form; null for a null text). Texts without
-    letters or digits match nothing. Repeated ids are scanned together.
+    ``text_digest`` (of the canonical form). A null text counts as empty; texts
+    without letters or digits match nothing. Repeated ids are scanned together.
     """
     id_type = docs.schema[id_col].dataType
-    lines = docs.select(F.col(id_col).alias("id"), canonical_lines(F.col(text_col)).alias("lines"))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    lines = docs.select(F.col(id_col).alias("id"), canonical_lines(text).alias("lines"))
     parts = lines.select("id", F.array_join("lines", " ").alias("whole"), "lines")
     # Only a part as long as some known text can have its digest, so the others needn't be hashed.
     sizes = [r.size for r in known.select("size").distinct().collect()]
