@@ -6,8 +6,10 @@ of that site up to ``d``: days after the site's high-water mark (its greatest
 stored date; only ``d`` itself for a site without rows) are parsed from the
 file versions landed by the time the notification was received, accepted
 days are appended and the mark moves to the newest appended day. A day at or
-before the mark is late and changes nothing, so replaying a batch is a no-op;
-the query's checkpoint makes a restart resume where it stopped.
+before the mark is late and changes nothing. A notification delivered again
+counts at its own receipt time: it can load a day whose files were incomplete
+before, and the history is the same however the stream is cut into batches.
+The query's checkpoint makes a restart resume where it stopped.
 
 Within a micro-batch the notifications of a site must take effect in
 received order. Rather than looping over them, the batch is solved with joins
@@ -44,15 +46,15 @@ def batch_appends(arrivals: DataFrame, history: DataFrame, report_files: DataFra
     """The days a batch of notifications appends, in base history columns."""
     keys = parse_arrival_keys(arrivals).where(F.col("error").isNull())
     registered = sites.select("site").distinct()
-    first = (keys.join(registered, "site", "left_semi")
-             .groupBy("object_key", "event_time")
-             .agg(F.min(F.struct(*_ORDER, "site", "date")).alias("_a"))
-             .select("_a.*"))
-    marks = history_marks(history.join(first.select("site").distinct(), "site", "left_semi"))
-    arrivals_m = first.join(marks, "site", "left")
-    files = (report_file_rows(report_files).join(marks, "site", "left")
-             .join(first.select("site").distinct(), "site", "left_semi")
-             .where(F.col("mark").isNull() | (F.col("date") > F.col("mark"))).drop("mark"))
+    named = keys.join(registered, "site", "left_semi").select(*_ORDER, "site", "date").distinct()
+    spans = named.groupBy("site").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    marks = history_marks(history.join(spans, "site", "left_semi"))
+    arrivals_m = named.join(marks, "site", "left")
+    # No notification of the batch can load a day outside this span.
+    opened = spans.join(marks, "site", "left").select(
+        "site", F.coalesce(F.date_add("mark", 1), "_first").alias("_first"), "_last")
+    files = (report_file_rows(report_files).join(opened, "site")
+             .where(F.col("date").between(F.col("_first"), F.col("_last"))).drop("_first", "_last"))
     # Parsed once per batch and stored in the shared checkpoint folder: the
     # states are read by three lookups below.
     shared_dir(arrivals.sparkSession)

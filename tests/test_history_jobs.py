@@ -7,9 +7,11 @@ Report texts and notifications are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelcast.operators.ingest import parse_daily_reports
@@ -117,6 +119,25 @@ def test_stream_fold_matches_one_at_a_time_replay(spark):
     assert len(got) >= 5
 
 
+@pytest.mark.parametrize("cuts", [[], [2], [1, 2, 3]])
+def test_stream_result_does_not_depend_on_batches(spark, cuts):
+    """The same file is announced before and after its day is complete."""
+    sent = "2026-05-03T10:00:00"
+    key = json.dumps({"Records": [{"eventTime": sent, "s3": {"object": {"key": "data/new/2026-05-03/head.csv"}}}]})
+    files = spark.createDataFrame(
+        [("data/new/2026-05-03/head.csv", at(3, 10), head(5)), ("data/new/2026-05-03/body.csv", at(3, 15), body(7))],
+        "path string, landed_at timestamp, content string")
+    arrivals = [(i, at(3, hour), key) for i, hour in enumerate([11, 12, 16, 17])]
+    stored, added = history(spark), []
+    for a, b in zip([0, *cuts], [*cuts, len(arrivals)]):
+        batch = spark.createDataFrame(arrivals[a:b], "arrival_id bigint, received_at timestamp, payload string")
+        new = batch_appends(batch, stored, files, spark.createDataFrame([("new",)], "site string")).collect()
+        added += [(r.site, r.date) for r in new]
+        if new:
+            stored = stored.unionByName(spark.createDataFrame(new, stored.select(*BASE_COLUMNS).schema))
+    assert added == [("new", dt.date(2026, 5, 3))]
+
+
 def test_backfill_summary_counts_and_errors(spark):
     files, reg = report_rows(spark), sites(spark)
     summary = {r.site: r for r in history_jobs.backfill_summary(history_jobs.backfill_parse(files, reg), reg).collect()}
