@@ -39,6 +39,8 @@ TEMP_EPSILON = 0.1
 
 #: Prefix of the one-hot columns of the previous row's weather text.
 WEATHER_PREFIX = "weather_lag1_"
+#: Column that maps the previous row's weather text to 1.
+WEATHER_MAP = "previous_weather"
 
 TWO_PI = 2.0 * math.pi
 
@@ -187,16 +189,6 @@ def _derived(df: DataFrame, weather_values: list[str] | None) -> DataFrame:
     return df.drop(*[c for c in df.columns if c.startswith("_")])
 
 
-def weather_vocabulary(history: DataFrame) -> list[str]:
-    """Distinct weather texts of a history, sorted.
-
-    Only this small category list reaches the Spark driver, through a
-    distributed ``distinct``; it sizes the indicator columns.
-    """
-    rows = history.select("weather").where(F.col("weather").isNotNull()).distinct().collect()
-    return sorted(r["weather"] for r in rows)
-
-
 def feature_table(history: DataFrame, weather_values: list[str] | None = None,
                   dedupe: bool = True) -> DataFrame:
     """The whole per-site feature table: history columns plus all features.
@@ -209,10 +201,22 @@ def feature_table(history: DataFrame, weather_values: list[str] | None = None,
     return _derived(_windowed(_base(series)), weather_values)
 
 
-def build_features(history: DataFrame) -> DataFrame:
-    """Feature table with one indicator per weather value seen in the history."""
-    vocab = weather_vocabulary(history) if "weather" in history.columns else []
-    return feature_table(history, vocab)
+def build_features(history: DataFrame, weather_values: list[str] | None = None) -> DataFrame:
+    """Feature table with the previous row's weather one-hot encoded.
+
+    ``previous_weather`` maps the weather text to 1; every other text is 0. It
+    holds any number of texts without looking through the history for them
+    first. Texts listed in ``weather_values`` also get a 0/1 column each.
+    """
+    table = feature_table(history, weather_values)
+    return table.withColumn(WEATHER_MAP, weather_map()) if "weather_lag1" in table.columns else table
+
+
+def weather_map(prefix: str = "") -> Column:
+    """The previous row's weather as a map from its text to 1; empty without a text."""
+    text = F.coalesce("weather_lag1", F.lit(""))
+    return F.map_filter(F.create_map(F.concat(F.lit(prefix), text), F.lit(1)),
+                        lambda _name, _one: F.col("weather_lag1").isNotNull())
 
 
 # Output columns of each feature family, for a full history.
@@ -255,11 +259,11 @@ def family(history: DataFrame, name: str) -> DataFrame:
     return table.select("site", "date", *[c for c in FAMILY_COLUMNS[name] if c in table.columns])
 
 
-def weather_indicators(history: DataFrame) -> DataFrame:
-    """The previous row's weather text and one 0/1 column per weather value."""
-    table = build_features(history)
-    extra = [c for c in table.columns if c.startswith(WEATHER_PREFIX)]
-    return table.select("site", "date", "weather_lag1", *extra)
+def weather_indicators(history: DataFrame, weather_values: list[str] | None = None) -> DataFrame:
+    """The previous row's weather text, its map to 1, and a 0/1 column per listed text."""
+    table = build_features(history, weather_values)
+    return table.select("site", "date", "weather_lag1", WEATHER_MAP,
+                        *[F.col(f"`{WEATHER_PREFIX}{v}`") for v in sorted(set(weather_values or []))])
 
 
 def default_feature_columns(features: DataFrame) -> list[str]:

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import round2_half_even
-from panelcast.operators.features import DERIVED_FEATURES, WEATHER_PREFIX, default_feature_columns, feature_table
+from panelcast.operators.features import (
+    DERIVED_FEATURES, WEATHER_PREFIX, default_feature_columns, feature_table, weather_map)
 from panelcast.schemas import HISTORY_COLUMNS
 
 #: Model type recorded when a config names none.
@@ -119,7 +120,7 @@ def walk_trees(trees: Column, values: Column) -> Column:
 
         def step(cur: Column, _i: Column) -> Column:
             node = F.try_element_at(nodes, cur)
-            x = F.try_element_at(values, node["feature"])
+            x = feature_value(values, node["feature"])
             return F.when(node["feature"].isNull(), cur).when(x <= node["split"], node["left"]).otherwise(node["right"])
 
         final = F.aggregate(F.sequence(F.lit(1), F.greatest(t["steps"], F.lit(1))), F.lit(0), step)
@@ -129,11 +130,25 @@ def walk_trees(trees: Column, values: Column) -> Column:
 
 
 def model_feature_names(configs: DataFrame, trees: DataFrame) -> list[str]:
-    """Distinct feature names used by any model (selected or split on). This
-    small vocabulary is the only thing collected to the Spark driver."""
+    """The known features that any model selects or splits on, at most all of
+    :data:`KNOWN_FEATURES`; other names stay in the cluster."""
     selected = configs.select(F.explode("selected_features").alias("f"))
-    split = trees.where(F.col("feature").isNotNull()).select(F.col("feature").alias("f"))
-    return sorted(r["f"] for r in selected.union(split).distinct().collect())
+    used = selected.union(trees.select("feature")).where(F.col("f").isin(KNOWN_FEATURES))
+    return sorted(r["f"] for r in used.distinct().collect())
+
+
+def feature_value(values: Column, name: Column) -> Column:
+    """A feature by name. ``values`` holds only the weather indicator that is 1; the others are 0."""
+    return F.coalesce(F.try_element_at(values, name), F.when(name.startswith(WEATHER_PREFIX), F.lit(0.0)))
+
+
+def _value_map(table: DataFrame, names: list[str]) -> Column:
+    """The named columns and the weather indicator that is 1, as a map from name to value."""
+    with_weather = "weather_lag1" in table.columns
+    names = [n for n in names if not (with_weather and n.startswith(WEATHER_PREFIX))]
+    values = F.map_from_arrays(F.array(*[F.lit(n) for n in names]).cast("array<string>"),
+                               F.array(*[F.col(f"`{n}`").cast("double") for n in names]).cast("array<double>"))
+    return F.map_concat(values, weather_map(WEATHER_PREFIX).cast("map<string,double>")) if with_weather else values
 
 
 def scoring_frame(history: DataFrame, configs: DataFrame, trees: DataFrame) -> DataFrame:
@@ -144,16 +159,11 @@ def scoring_frame(history: DataFrame, configs: DataFrame, trees: DataFrame) -> D
     when every selected feature is non-NULL and finite. Trees are not joined
     here: callers attach them only to the rows they score.
     """
-    names = [n for n in model_feature_names(configs, trees) if n in KNOWN_FEATURES or n.startswith(WEATHER_PREFIX)]
-    vocab = [n[len(WEATHER_PREFIX):] for n in names if n.startswith(WEATHER_PREFIX)]
-    table = feature_table(history, vocab)
-    present = [n for n in names if n in table.columns]
-    values = F.map_from_arrays(F.array(*[F.lit(n) for n in present]),
-                               F.array(*[F.col(f"`{n}`").cast("double") for n in present])) \
-        if present else F.create_map().cast("map<string,double>")
+    table = feature_table(history)
+    values = _value_map(table, [n for n in model_feature_names(configs, trees) if n in table.columns])
     rows = table.select("site", "date", values.alias("values"))
     usable = model_in_force(configs).where(F.forall("selected_features", _is_known))
-    complete = F.forall("selected_features", lambda f: _finite(F.try_element_at(F.col("values"), f)))
+    complete = F.forall("selected_features", lambda f: _finite(feature_value(F.col("values"), f)))
     return rows.join(usable, "site", "inner").withColumn("complete", complete)
 
 
@@ -166,14 +176,13 @@ def model_inputs(features: DataFrame, configs: DataFrame) -> DataFrame:
     """
     numeric = ("int", "bigint", "double", "float", "boolean", "smallint", "tinyint")
     columns = [name for name, kind in features.dtypes if kind in numeric]
-    values = F.map_from_arrays(F.array(*[F.lit(c) for c in columns]),
-                               F.array(*[F.col(f"`{c}`").cast("double") for c in columns]))
+    values = _value_map(features, columns)
     default = F.array(*[F.lit(c) for c in default_feature_columns(features)])
     models = model_in_force(configs).select("site", "selected_features")
     return (features.select("site", "date", values.alias("_values")).join(models, "site", "left")
             .select("site", "date", "_values", F.coalesce("selected_features", default).alias("feature_names"))
             .select("site", "date", "feature_names", F.transform(
-                "feature_names", lambda name: F.try_element_at("_values", name)).alias("feature_values")))
+                "feature_names", lambda name: feature_value(F.col("_values"), name)).alias("feature_values")))
 
 
 def _finite(x: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.text import cells, records, strip_space
 from panelcast.operators.evaluate import accuracy_text
+from panelcast.operators.features import build_features, weather_indicators
 from panelcast.operators.scoring import model_inputs
 from panelcast.plans.daily import daily_digest, digest_requests
 
@@ -68,3 +69,20 @@ def test_model_inputs_keep_each_models_order(spark):
     rows = {r.site: r for r in model_inputs(features, configs).collect()}
     assert (rows["a"].feature_names, rows["a"].feature_values) == (["y", "gone", "x"], [2.0, None, 1.0])
     assert (rows["b"].feature_names, rows["b"].feature_values) == (["x", "y"], [3.0, 4.0])
+
+
+def test_previous_weather_is_one_hot(spark):
+    day = lambda n: dt.date(2026, 1, n)
+    history = spark.createDataFrame(
+        [("a", day(1), 1, 1, 1.0, "rain"), ("a", day(2), 1, 1, 1.0, None), ("a", day(3), 1, 1, 1.0, "fog")],
+        "site string, date date, aji_count long, visitors long, water_temp double, weather string")
+    rows = weather_indicators(history, ["rain", "snow"]).orderBy("date").collect()
+    assert [r.weather_lag1 for r in rows] == [None, "rain", None]
+    assert [r.previous_weather for r in rows] == [{}, {"rain": 1}, {}]
+    assert [(r.weather_lag1_rain, r.weather_lag1_snow) for r in rows] == [(0, 0), (1, 0), (0, 0)]
+    configs = spark.createDataFrame(
+        [(1, "a", dt.datetime(2025, 1, 1), "t", "v", ["weather_lag1_snow", "weather_lag1_rain", "aji_lag1"], 1.0)],
+        "model_id long, site string, registered_at timestamp, model_type string, trained_at string, "
+        "selected_features array<string>, threshold double")
+    inputs = model_inputs(build_features(history), configs).orderBy("date").collect()
+    assert [r.feature_values for r in inputs] == [[0.0, 0.0, None], [0.0, 1.0, 1.0], [0.0, 0.0, 1.0]]
