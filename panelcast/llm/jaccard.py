@@ -32,6 +32,8 @@ PERCENT = 75
 #: Shingles that one task counts or compares together, about.
 TILE_SHINGLES = 2 << 20
 _DEALT_TOGETHER = 1 << 20
+#: A tile with more than this many times its share of shingles is counted in parts.
+_FULL_TILES = 4
 _BITMAP_WORDS = 8
 _DOC_BITS = 13
 _SLICE_BYTES = 1 << 20
@@ -151,28 +153,59 @@ def _shared_shingles(docs: DataFrame, bits: int) -> DataFrame:
             if held:
                 yield packed(ids, sets)
 
-    def count(group: pd.DataFrame) -> pd.DataFrame:
+    def packed_members(group: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         ids = np.concatenate([np.frombuffer(b, "uint32").astype("int64") + (h << 32)
                               for h, b in zip(group["high"], group["ids"])])
-        keys = np.concatenate([np.frombuffer(b, "uint32") for b in group["keys"]])
-        order = np.argsort(keys)
-        ids, keys = ids[order], keys[order]
-        first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
-        times = np.diff(np.append(first, len(keys)))
-        times = np.repeat(np.minimum(times, 65535), times)
+        return ids, np.concatenate([np.frombuffer(b, "uint32") for b in group["keys"]])
+
+    def by_block(tile: int, ids: np.ndarray, keys: np.ndarray, times: np.ndarray) -> pd.DataFrame:
         shared = times > 1
-        ids, keys, times = ids[shared], keys[shared], times[shared].astype("uint16")
+        ids, keys, times = ids[shared], keys[shared], np.minimum(times[shared], 65535).astype("uint16")
         order = np.argsort(ids >> _DOC_BITS, kind="stable")
         ids, keys, times = ids[order], keys[order], times[order]
         blocks = ids >> _DOC_BITS
         cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(ids)] if len(ids) else [0]
         local = (ids & ((1 << _DOC_BITS) - 1)).astype("uint16")
-        return pd.DataFrame([(blocks[a], group["tile"].iloc[0], local[a:b].tobytes(), keys[a:b].tobytes(),
+        return pd.DataFrame([(blocks[a], tile, local[a:b].tobytes(), keys[a:b].tobytes(),
                               times[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])],
                             columns=["block", "tile", "ids", "keys", "times"])
 
-    return (docs.mapInPandas(deal, "tile long, high long, ids binary, keys binary")
-            .groupBy("tile").applyInPandas(count, "block long, tile long, ids binary, keys binary, times binary"))
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        ids, keys = packed_members(group)
+        _, place, times = np.unique(keys, return_inverse=True, return_counts=True)
+        return by_block(group["tile"].iloc[0], ids, keys, times[place])
+
+    def count_part(group: pd.DataFrame) -> pd.DataFrame:
+        keys, times = np.unique(packed_members(group)[1], return_counts=True)
+        return pd.DataFrame({"tile": group["tile"].iloc[0], "key": keys.astype("int64"), "times": times})
+
+    def look_up(group: pd.DataFrame, totals: pd.DataFrame) -> pd.DataFrame:
+        if group.empty or totals.empty:
+            return pd.DataFrame(columns=["block", "tile", "ids", "keys", "times"])
+        ids, keys = packed_members(group)
+        totals = totals.sort_values("key")
+        known = totals["key"].to_numpy("uint32")
+        place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        times = np.where(known[place] == keys, totals["times"].to_numpy("int64")[place], 1)
+        return by_block(group["tile"].iloc[0], ids, keys, times)
+
+    result = "block long, tile long, ids binary, keys binary, times binary"
+    dealt = stored(docs.mapInPandas(deal, "tile long, high long, ids binary, keys binary"), "dealt-shingles")
+    sizes = dealt.groupBy("tile").agg(F.sum(F.length("keys") / 4).alias("size"))
+    large = stored(sizes.where(F.col("size") > _FULL_TILES * TILE_SHINGLES).select(
+        "tile", F.ceil(F.col("size") / TILE_SHINGLES).cast("int").alias("parts")), "large-tiles")
+    if large.isEmpty():
+        return dealt.groupBy("tile").applyInPandas(count, result)
+    # Hashing spreads different shingles evenly, so a large tile has one that very many documents
+    # hold. Its documents are counted in parts, and every part gets the sums.
+    large = small_or_shuffled(large, 32)
+    split = dealt.join(large, "tile").withColumn("part", F.pmod(F.xxhash64("ids", "keys"), F.col("parts")).cast("int"))
+    totals = (split.groupBy("tile", "part").applyInPandas(count_part, "tile long, key long, times long")
+              .groupBy("tile", "key").agg(F.sum("times").alias("times")).where("times > 1")
+              .join(large, "tile").select("tile", "key", "times", F.explode(F.expr("sequence(0, parts - 1)")).alias("part")))
+    return (dealt.join(large, "tile", "left_anti").groupBy("tile").applyInPandas(count, result)
+            .unionByName(split.groupBy("tile", "part").cogroup(totals.groupBy("tile", "part"))
+                         .applyInPandas(look_up, result)))
 
 
 def _candidates(shared: DataFrame, described: DataFrame) -> DataFrame:

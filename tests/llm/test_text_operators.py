@@ -122,6 +122,22 @@ def test_jaccard_join_equals_brute_force(spark, monkeypatch, tile):
     assert [(r.n_shingles, r.component_id) for r in rows] == groups_by_brute_force(texts)
 
 
+def test_jaccard_join_counts_a_common_passage_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE_SHINGLES", 40)
+    monkeypatch.setattr(jaccard, "_FULL_TILES", 1)
+    monkeypatch.setattr(jaccard, "_DEALT_TOGETHER", 60)
+    # Made-up texts: all share one passage, and some are near copies besides.
+    shared = " ".join(f"s{i}" for i in range(12))
+    texts = [shared + " " + " ".join(f"d{i // 2 if i < 20 else i}x{j}" for j in range(20)) + (" end" if i % 2 else "")
+             for i in range(60)]
+    tiles = []
+    kept = jaccard.stored
+    monkeypatch.setattr(jaccard, "stored", lambda df, label: tiles.append((label, kept(df, label))) or tiles[-1][1])
+    rows = jaccard.similar_groups(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [(r.n_shingles, r.component_id) for r in rows] == groups_by_brute_force(texts)
+    assert dict(tiles)["large-tiles"].count() > 0
+
+
 def test_jaccard_join_of_no_documents(spark):
     assert jaccard.similar_groups(documents(spark, [])).count() == 0
 
