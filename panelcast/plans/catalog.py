@@ -353,9 +353,9 @@ def incremental_update(spark: SparkSession, root: str, target: str = TARGET) ->
     """Extend the stored history up to ``target``; the sites that gained rows
     are enriched and written to a fresh store under the shared folder."""
     t = _t(spark, root)
-    updated = history_jobs.incremental_update(t.daily_history, t.report_files, t.sites, target)
     shared_dir(spark)
-    updated = updated.checkpoint(eager=True)
+    new = history_jobs.new_report_rows(t.daily_history, t.report_files, t.sites, target).checkpoint(eager=True)
+    updated = history_jobs.extended_history(t.daily_history, new)
     history_jobs.store_update(spark, updated, _feeds(t), new_run_dir(spark, "history"))
     return tidy(updated.select("site", "date", "aji_count", "visitors", "water_temp", "weather", "is_new"))
 

@@ -109,7 +109,11 @@ def incremental_update(history: DataFrame, report_files: DataFrame, sites: DataF
                        target: str = "2026-12-31") -> DataFrame:
     """The history extended with the new report days: stored rows unchanged
     with ``is_new`` false, new rows with ``is_new`` true."""
-    new = new_report_rows(history, report_files, sites, target)
+    return extended_history(history, new_report_rows(history, report_files, sites, target))
+
+
+def extended_history(history: DataFrame, new: DataFrame) -> DataFrame:
+    """The stored rows and the new ones, told apart by ``is_new``."""
     old = history.withColumn("is_new", F.lit(False))
     return old.unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
 
