@@ -255,7 +255,11 @@ DERIVED_FEATURES = [c for cols in FAMILY_COLUMNS.values() for c in cols]
 def family(history: DataFrame, name: str) -> DataFrame:
     """One feature family of the series: ``site``, ``date`` and those of its
     columns that the history's optional columns allow."""
-    table = feature_table(history)
+    series = daily_series(history)
+    if name == "seasonal_means":
+        # Its three windows have different keys, all within a site: one shuffle serves them.
+        series = series.repartition("site")
+    table = feature_table(series, dedupe=False)
     return table.select("site", "date", *[c for c in FAMILY_COLUMNS[name] if c in table.columns])
 
 

@@ -94,3 +94,10 @@ def test_feature_plan_has_no_python_and_one_window_shuffle(spark, data_root):
     assert len(re.findall(r"Exchange hashpartitioning\(site#\d+, \d+\)", plan)) == 1
     assert len(re.findall(r"Exchange hashpartitioning\(site#\d+, date#\d+, \d+\)", plan)) == 1
     assert plan.count("Exchange") == 2
+
+
+def test_seasonal_means_shuffle_once_by_site(spark, data_root):
+    history = spark.read.parquet(f"{data_root}/sf0.001/daily_history.parquet")
+    plan = features.family(history, "seasonal_means")._jdf.queryExecution().executedPlan().toString()
+    # One shuffle removes repeated rows, one serves every window.
+    assert plan.count("Exchange hashpartitioning") == 2
