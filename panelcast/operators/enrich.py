@@ -38,6 +38,30 @@ def enrichment_gaps(history: DataFrame, sentinel: str = SENTINEL) -> DataFrame:
                  F.count(F.lit(1)).alias("n_missing")))
 
 
+def feed_coverage(history: DataFrame, weather: DataFrame, marine: DataFrame) -> DataFrame:
+    """Per site and feed, how many stored days the feed's landed responses list.
+
+    ``empty_days`` are listed without any value. ``refetch_start`` and
+    ``refetch_end`` span the stored days that are empty or not listed, and are
+    null when there are none.
+    """
+    def listed(feed: DataFrame, name: str, columns: tuple[str, ...]) -> DataFrame:
+        empty = F.coalesce(*[F.col(c).cast("double") for c in columns]).isNull()
+        return feed.select("site", "date", F.lit(name).alias("feed"), empty.alias("_empty"))
+
+    days = (history.select("site", "date").distinct()
+            .withColumn("feed", F.explode(F.array(F.lit("weather"), F.lit("marine")))))
+    found = listed(weather, "weather", WEATHER_COLUMNS).unionByName(listed(marine, "marine", MARINE_COLUMNS))
+    missing = F.when(F.coalesce("_empty", F.lit(True)), F.col("date"))
+    return (days.join(found, ["site", "date", "feed"], "left").groupBy("site", "feed")
+            .agg(F.count("date").alias("stored_days"), F.count("_empty").alias("covered_days"),
+                 F.count_if("_empty").alias("empty_days"),
+                 F.min(missing).alias("refetch_start"), F.max(missing).alias("refetch_end"))
+            .select("site", "feed", "stored_days", "covered_days",
+                    F.try_divide("covered_days", "stored_days").alias("coverage"),
+                    "empty_days", "refetch_start", "refetch_end"))
+
+
 def fill_in_gaps(history: DataFrame, feed: DataFrame | None, columns: tuple[str, ...],
                  gaps: DataFrame) -> DataFrame:
     """Fill empty ``columns`` of rows inside their site's gap from ``feed``

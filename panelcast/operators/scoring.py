@@ -202,6 +202,26 @@ def score_site_models(history: DataFrame, configs: DataFrame, trees: DataFrame)
     return frame.select("site", "date", raw.alias("raw")).withColumn("predicted_catch", predicted_catch(F.col("raw")))
 
 
+def backtest_accuracy(scored: DataFrame, configs: DataFrame, labels: DataFrame, sites: DataFrame) -> DataFrame:
+    """Precision and recall counts of each site's current model over all stored days.
+
+    ``scored`` comes from :func:`score_site_models` and ``labels`` holds ``site``,
+    ``date`` and ``actual_go``; days missing from either don't count. Every
+    registered site has a row, with zeros when nothing could be compared.
+    """
+    threshold = model_in_force(configs).select("site", "threshold")
+    go = F.coalesce(F.col("predicted_catch") >= F.col("threshold"), F.lit(False))
+    counts = (scored.join(threshold, "site").select("site", "date", go.alias("_go"))
+              .join(labels, ["site", "date"]).groupBy("site")
+              .agg(F.count(F.lit(1)).alias("scored_days"), F.count_if(F.col("_go") & F.col("actual_go")).alias("hits"),
+                   F.count_if("_go").alias("precision_total"), F.count_if("actual_go").alias("recall_total")))
+    count = lambda name: F.coalesce(name, F.lit(0).cast("bigint"))
+    return (sites.select("site").distinct().join(counts, "site", "left")
+            .select("site", count("scored_days").alias("scored_days"), count("hits").alias("precision_hits"),
+                    count("precision_total").alias("precision_total"), count("hits").alias("recall_hits"),
+                    count("recall_total").alias("recall_total")))
+
+
 def complete_feature_rows(history: DataFrame, configs: DataFrame, trees: DataFrame) -> DataFrame:
     """Per site with a usable model: the newest complete row's date, the number
     of complete rows and the number of series rows."""

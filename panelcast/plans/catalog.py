@@ -141,6 +141,12 @@ def enrichment_gaps(spark: SparkSession, root: str) -> DataFrame:
     return enrich.enrichment_gaps(_t(spark, root).daily_history)
 
 
+def feed_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and feed, the share of stored days that landed responses cover, and the range to fetch again."""
+    t = _t(spark, root)
+    return enrich.feed_coverage(t.daily_history, feeds.weather_feed(t.feed_payloads), feeds.marine_feed(t.feed_payloads))
+
+
 def fill_weather_gaps(spark: SparkSession, root: str) -> DataFrame:
     """The history's weather cells with gaps filled from the weather feed."""
     t = _t(spark, root)
@@ -294,6 +300,13 @@ def score_site_models(spark: SparkSession, root: str) -> DataFrame:
     return scoring.score_site_models(t.daily_history, t.model_configs, t.model_trees)
 
 
+def forecast_backtest_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered site, how often its current model's go decisions were right over the stored history."""
+    t = _t(spark, root)
+    scored = scoring.score_site_models(t.daily_history, t.model_configs, t.model_trees)
+    return scoring.backtest_accuracy(scored, t.model_configs, evaluate.label_actuals(t.daily_history), t.sites)
+
+
 def forecast_next_day(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Each registered site's next-day forecast and go decision, or why it has none."""
     t = _t(spark, root)

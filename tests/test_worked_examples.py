@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from panelcast.functions.text import cells, records, strip_space
 from panelcast.operators.evaluate import accuracy_text
 from panelcast.operators.features import build_features, weather_indicators
-from panelcast.operators.scoring import model_inputs
+from panelcast.operators.enrich import feed_coverage
+from panelcast.operators.scoring import backtest_accuracy, model_inputs
 from panelcast.plans.daily import daily_digest, digest_requests
+from panelcast.schemas import MARINE_COLUMNS, WEATHER_COLUMNS
 
 
 def parsed(spark, text):
@@ -86,3 +88,30 @@ def test_previous_weather_is_one_hot(spark):
         "selected_features array<string>, threshold double")
     inputs = model_inputs(build_features(history), configs).orderBy("date").collect()
     assert [r.feature_values for r in inputs] == [[0.0, 0.0, None], [0.0, 1.0, 1.0], [0.0, 0.0, 1.0]]
+
+
+def test_feed_coverage_of_missing_and_empty_days(spark):
+    day = lambda n: dt.date(2026, 1, n)
+    history = spark.createDataFrame([("a", day(n)) for n in (1, 2, 2, 3, 4)], "site string, date date")
+    values = lambda *names: "site string, date date, " + ", ".join(f"{n} double" for n in names)
+    weather = spark.createDataFrame(
+        [("a", day(1), 1.0, None, None, None), ("a", day(2), None, None, None, None), ("a", day(3), 0.0, 1.0, 1.0, 1.0),
+         ("a", day(9), 1.0, 1.0, 1.0, 1.0), ("b", day(4), 1.0, 1.0, 1.0, 1.0)], values(*WEATHER_COLUMNS))
+    marine = spark.createDataFrame([("a", day(n), 1.0, 1.0, 1.0, None) for n in (1, 2, 3, 4)], values(*MARINE_COLUMNS))
+    assert [tuple(r) for r in feed_coverage(history, weather, marine).orderBy("feed").collect()] == [
+        ("a", "marine", 4, 4, 1.0, 0, None, None), ("a", "weather", 4, 3, 0.75, 1, day(2), day(4))]
+
+
+def test_backtest_counts_right_decisions(spark):
+    day = lambda n: dt.date(2026, 1, n)
+    scored = spark.createDataFrame([("a", day(1), 2.0), ("a", day(2), 1.5), ("a", day(3), 1.4), ("a", day(4), 9.0)],
+                                   "site string, date date, predicted_catch double")
+    configs = spark.createDataFrame(
+        [(1, "a", dt.datetime(2025, 1, 1), "t", "v", ["x"], 9.0), (2, "a", dt.datetime(2025, 2, 1), "t", "v", ["x"], 1.5)],
+        "model_id long, site string, registered_at timestamp, model_type string, trained_at string, "
+        "selected_features array<string>, threshold double")
+    labels = spark.createDataFrame([("a", day(1), True), ("a", day(1), True), ("a", day(2), False), ("a", day(3), True),
+                                    ("a", day(5), True)], "site string, date date, actual_go boolean")
+    sites = spark.createDataFrame([("a",), ("b",)], "site string")
+    assert [tuple(r) for r in backtest_accuracy(scored, configs, labels, sites).orderBy("site").collect()] == [
+        ("a", 4, 2, 3, 2, 3), ("b", 0, 0, 0, 0, 0)]
