@@ -96,18 +96,32 @@ def validate_model_configs(configs: DataFrame, trees: DataFrame) -> DataFrame:
             .withColumn("ok", (F.size("unknown_features") == 0) & ~F.col("unselected_splits") & ~F.col("bad_trees")))
 
 
+def _tree_depth(nodes: Column) -> Column:
+    """Steps from the root to the deepest leaf, followed level by level. A broken
+    tree that leads back to itself ends after as many steps as it has nodes."""
+    def below(state: Column, _i: Column) -> Column:
+        inner = F.filter(F.transform(state["level"], lambda at: F.get(nodes, at)), _inner)
+        level = F.array_distinct(F.flatten(F.transform(inner, lambda n: F.array(n["left"], n["right"]))))
+        return F.struct(level.alias("level"), (state["depth"] + (F.size(level) > 0).cast("int")).alias("depth"))
+
+    start = F.struct(F.array(F.lit(0)).alias("level"), F.lit(0).alias("depth"))
+    return F.aggregate(F.sequence(F.lit(1), F.size(nodes)), start, below, lambda state: state["depth"])
+
+
 def model_trees_packed(trees: DataFrame) -> DataFrame:
-    """Per model: its trees in tree order, each as a node map plus the number
-    of steps that reaches any leaf (the number of inner nodes bounds the depth)."""
-    per_tree = _tree_nodes(trees).select(
-        "model_id", "tree",
-        F.map_from_arrays(F.transform("nodes", lambda n: n["node"]),
-                          F.transform("nodes", lambda n: F.struct(
-                              n["feature"].alias("feature"), n["split"].alias("split"),
-                              n["left"].alias("left"), n["right"].alias("right"),
-                              n["value"].alias("value")))).alias("nodes"),
-        F.size(F.filter("nodes", lambda n: n["feature"].isNotNull())).alias("steps"))
-    tree = F.struct(F.col("tree"), F.col("nodes"), F.col("steps"))
+    """Per model: its trees in tree order, each as an array of nodes that name
+    their children by position, plus the depth of the tree.
+
+    The root (node 0) comes first. A child that doesn't exist has position -1.
+    """
+    ordered = _tree_nodes(trees.where("node >= 0")).withColumn("ids", F.transform("nodes", lambda n: n["node"]))
+    place = lambda node: (F.array_position(F.col("ids"), node) - 1).cast("int")
+    nodes = F.transform("nodes", lambda n: F.struct(
+        n["feature"].alias("feature"), n["split"].alias("split"), place(n["left"]).alias("left"),
+        place(n["right"]).alias("right"), n["value"].alias("value")))
+    per_tree = (ordered.where(F.col("ids")[0] == 0).select("model_id", "tree", nodes.alias("nodes"))
+                .withColumn("depth", _tree_depth(F.col("nodes"))))
+    tree = F.struct(F.col("tree"), F.col("nodes"), F.col("depth"))
     by_tree = lambda a, b: F.when(a["tree"] < b["tree"], -1).when(a["tree"] > b["tree"], 1).otherwise(0)
     return per_tree.groupBy("model_id").agg(F.array_sort(F.collect_list(tree), by_tree).alias("trees"))
 
@@ -116,15 +130,14 @@ def walk_trees(trees: Column, values: Column) -> Column:
     """Sum of the leaf values reached in every tree, starting at node 0 and
     going left when the feature value is at most the split, else right."""
     def leaf_value(t: Column) -> Column:
-        nodes = t["nodes"]
-
-        def step(cur: Column, _i: Column) -> Column:
-            node = F.try_element_at(nodes, cur)
+        def step(node: Column, _i: Column) -> Column:
             x = feature_value(values, node["feature"])
-            return F.when(node["feature"].isNull(), cur).when(x <= node["split"], node["left"]).otherwise(node["right"])
+            return F.when(node["feature"].isNull(), node).otherwise(
+                F.get(t["nodes"], F.when(x <= node["split"], node["left"]).otherwise(node["right"])))
 
-        final = F.aggregate(F.sequence(F.lit(1), F.greatest(t["steps"], F.lit(1))), F.lit(0), step)
-        return F.try_element_at(nodes, final)["value"]
+        # The root is the first step's node, so a tree of one leaf takes no step.
+        steps = F.when(t["depth"] > 0, F.sequence(F.lit(1), t["depth"])).otherwise(F.array().cast("array<int>"))
+        return F.aggregate(steps, F.get(t["nodes"], F.lit(0)), step)["value"]
 
     return F.aggregate(trees, F.lit(0.0).cast("double"), lambda acc, t: acc + leaf_value(t))
 

@@ -6,6 +6,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+from pyspark.sql import functions as F
+
 from panelcast.functions.numbers import round2_half_even
 from panelcast.operators import enrich, features, scoring
 
@@ -54,6 +56,19 @@ def test_tree_walk_matches_python(spark):
     assert all(math.isclose(scored[k], expected[k]) for k in expected)
 
 
+def test_unbalanced_and_single_leaf_trees(spark):
+    # A chain of five splits with spread-out node numbers, and a tree of one leaf.
+    ids = [0, 70, 12, 40, 31]
+    chain = [(1, 0, n, "x", float(i), 100 + i, (ids + [99])[i + 1], None) for i, n in enumerate(ids)]
+    leaves = [(1, 0, 100 + i, None, None, None, None, float(i)) for i in range(5)] + [(1, 0, 99, None, None, None, None, 50.0)]
+    packed = scoring.model_trees_packed(spark.createDataFrame(
+        chain + leaves + [(1, 3, 0, None, None, None, None, 0.5)], TREES))
+    assert [t.depth for t in packed.first().trees] == [5, 0]
+    rows = spark.createDataFrame([({"x": x},) for x in (-1.0, 0.0, 0.5, 3.0, 3.5, 9.0)], "values map<string,double>")
+    got = rows.crossJoin(packed).select("values", scoring.walk_trees(F.col("trees"), F.col("values")).alias("y"))
+    assert {r["values"]["x"]: r.y for r in got.collect()} == {-1.0: 0.5, 0.0: 0.5, 0.5: 1.5, 3.0: 3.5, 3.5: 4.5, 9.0: 50.5}
+
+
 def test_forecast_uses_unrounded_value_and_rounds_half_even(spark):
     df = spark.createDataFrame([(0.996,), (2.675,), (0.125,)], "x double")
     assert [r.y for r in df.select(round2_half_even(df.x).alias("y")).collect()] == [1.0, 2.67, 0.12]
