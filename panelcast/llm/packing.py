@@ -24,6 +24,7 @@ from panelcast.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+_ROWS_TOGETHER = 500
 
 
 @lru_cache(maxsize=2)
@@ -56,12 +57,15 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID, id_col:
         ids_of = _chunk_ids(shipped.value).__getitem__
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
-            ids = [b"".join(map(ids_of, chunks(text or ""))) + end for text in batch["text"]]
-            sizes = np.array([len(x) // 4 for x in ids], "int64")
-            ends = start + np.cumsum(sizes)
-            yield pd.DataFrame({"id": batch["id"], "part": part, "part_start": ends - sizes,
-                                "doc_tokens": sizes, "ids": ids})
-            start = int(ends[-1]) if len(ends) else start
+            # Ids leave in small batches, which bounds what the worker and its executor hold of them.
+            for at in range(0, len(batch), _ROWS_TOGETHER):
+                rows = batch.iloc[at:at + _ROWS_TOGETHER]
+                ids = [b"".join(map(ids_of, chunks(text or ""))) + end for text in rows["text"]]
+                sizes = np.array([len(x) // 4 for x in ids], "int64")
+                ends = start + np.cumsum(sizes)
+                yield pd.DataFrame({"id": rows["id"], "part": part, "part_start": ends - sizes,
+                                    "doc_tokens": sizes, "ids": ids})
+                start = int(ends[-1])
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     return rows.mapInPandas(
