@@ -9,8 +9,10 @@ sequence can be short, and no row ever needs its neighbours.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -27,16 +29,50 @@ END_ID = 1
 _ROWS_TOGETHER = 500
 
 
-@lru_cache(maxsize=2)
-def _chunk_ids(tokenizer_json: str) -> Bounded:
+def _all_letters(word: str) -> bool:
+    """Whether a word has only letters, also once it is composed and in lower case.
+
+    Some letters then become a letter and a mark, which joins the signs that follow.
+    """
+    return word.isalpha() and (word.isascii() or unicodedata.normalize("NFC", word).lower().isalpha())
+
+
+class _ChunkIds(Bounded):
     """Ids of a chunk of text as little-endian unsigned 32-bit numbers, kept for repeated chunks."""
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return Bounded(lambda chunk: np.array(
-        tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes())
+    def __init__(self, tokenizer_json: str):
+        from tokenizers import Tokenizer
+
+        super().__init__(self._encode)
+        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+
+    def _encode(self, chunk: str) -> bytes:
+        word = chunk.rstrip(punctuation)
+        if len(word) < len(chunk) and _all_letters(word):
+            return self[word] + self[chunk[len(word):]]
+        return np.array(self.tokenizer.encode(chunk, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Encode the new words of chunked texts in one call, which is much faster than one by one."""
+        if len(self) >= self.entries:
+            self.clear()
+        words = {chunk.rstrip(punctuation) for chunk in set().union(*texts) - self.keys()} - self.keys()
+        words = [word for word in words if _all_letters(word)]
+        if not words:
+            return
+        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        cuts = [0, *(np.flatnonzero(np.diff(found.word_ids)) + 1).tolist(), len(ids)]
+        # Should the tokenizer know a letter as a sign, each word is encoded when it is needed.
+        if len(cuts) == len(words) + 1:
+            self.update((word, ids[a:b].tobytes()) for word, a, b in zip(words, cuts, cuts[1:]))
+
+
+@lru_cache(maxsize=2)
+def _chunk_ids(tokenizer_json: str) -> _ChunkIds:
+    return _ChunkIds(tokenizer_json)
 
 
 def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID, id_col: str = "doc_id",
@@ -54,13 +90,15 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID, id_col:
     key_type = docs.schema[id_col].dataType.simpleString()
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        ids_of = _chunk_ids(shipped.value).__getitem__
+        known = _chunk_ids(shipped.value)
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             # Ids leave in small batches, which bounds what the worker and its executor hold of them.
             for at in range(0, len(batch), _ROWS_TOGETHER):
                 rows = batch.iloc[at:at + _ROWS_TOGETHER]
-                ids = [b"".join(map(ids_of, chunks(text or ""))) + end for text in rows["text"]]
+                texts = [chunks(text or "") for text in rows["text"]]
+                known.learn(texts)
+                ids = [b"".join(map(known.__getitem__, text)) + end for text in texts]
                 sizes = np.array([len(x) // 4 for x in ids], "int64")
                 ends = start + np.cumsum(sizes)
                 yield pd.DataFrame({"id": rows["id"], "part": part, "part_start": ends - sizes,

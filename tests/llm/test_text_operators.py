@@ -81,6 +81,20 @@ def test_packing_is_gapless_and_keeps_every_id(spark, tokenizer):
     assert packing.pack(empty).count() == 0
 
 
+def test_words_encoded_together_equal_the_library(tokenizer):
+    rng = random.Random(8)
+    signs = "aabcth'erns.,%<|>\t\xa0 \u0338\u0301éÉΣσİﬁß1½日\ufb1d"
+    plain = ["".join(rng.choices("abcdéÉΣß", k=rng.randint(1, 9))) + rng.choice(["", ".", "%%%", "'"]) for _ in range(2000)]
+    odd = ["".join(rng.choices(signs, k=rng.randint(0, 20))) for _ in range(2000)] + ["<|endoftext|>.", "it's,"]
+    for texts in (plain, odd):
+        known = packing._ChunkIds(bpe.read_tokenizer(bpe.default_tokenizer()))
+        known.learn([bpe.chunks(t) for t in texts])
+        assert texts is odd or len(known) > 1000
+        for text in texts:
+            ids = np.frombuffer(b"".join(map(known.__getitem__, bpe.chunks(text))), "<u4").tolist()
+            assert ids == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def groups_by_brute_force(texts):
     sets = []
     for text in texts:
