@@ -219,6 +219,9 @@ def _candidates(shared: DataFrame, described: DataFrame) -> DataFrame:
                 packed["tile"].to_numpy("int64") << 32, [len(b) // 4 for b in packed["keys"]])
             order = np.lexsort((keys, times, ids))
             ids, keys = ids[order], keys[order]
+            # A document whose row is repeated has each shingle several times.
+            new = np.concatenate([[True], (np.diff(keys) != 0) | (ids[1:] != ids[:-1])])
+            ids, keys = ids[new], keys[new]
             local = (docs["id"].to_numpy("int64") & ((1 << _DOC_BITS) - 1)).astype("uint16")
             starts, ends = np.searchsorted(ids, local), np.searchsorted(ids, local, "right")
             for doc, n, a, b in zip(docs["id"].tolist(), docs["n"].tolist(), starts.tolist(), ends.tolist()):
@@ -237,7 +240,7 @@ def _candidates(shared: DataFrame, described: DataFrame) -> DataFrame:
 def tile_links(ids: list[int], sizes: np.ndarray, sets: list[np.ndarray], sides: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect the similar documents of a tile, without those that connect nothing new.
 
-    ``sets`` are sorted. With two ``sides``, only documents of different sides are compared.
+    ``sets`` are sorted and hold each member once. With two ``sides``, only documents of different sides are compared.
     """
     order = np.argsort(sizes, kind="stable")
     sizes, sides = sizes[order], sides[order]

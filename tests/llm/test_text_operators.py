@@ -152,6 +152,18 @@ def test_jaccard_join_counts_a_common_passage_in_parts(spark, monkeypatch):
     assert dict(tiles)["large-tiles"].count() > 0
 
 
+def test_jaccard_join_of_repeated_rows(spark):
+    common = " ".join(f"common{i}" for i in range(60))
+    texts = [common + "".join(f" own{i}x{j}" for j in range(60)) for i in range(4)]
+    texts.append(texts[3] + " end")
+    docs = documents(spark, texts)
+    rows = jaccard.similar_groups(docs.union(docs).union(docs.where("doc_id = 1"))).collect()
+    want = groups_by_brute_force(texts)
+    assert [group for _, group in want] == [0, 1, 2, 3, 3]
+    assert len(rows) == 2 * len(texts) + 1
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in rows} == {(i, *w) for i, w in enumerate(want)}
+
+
 def test_jaccard_join_of_no_documents(spark):
     assert jaccard.similar_groups(documents(spark, [])).count() == 0
 
