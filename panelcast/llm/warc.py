@@ -63,10 +63,12 @@ def _header(kind: str, record_id: str, length: int, more: dict[str, object]) ->
     return ("WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None) + "\r\n").encode()
 
 
-def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int | None,
+def page_records(name: str, url: str | None, payload: bytes, refers_to: str | None,
                  segment_bytes: int = SEGMENT_BYTES) -> Iterator[bytes]:
-    """The WARC records of a page, without the line breaks that end each record."""
-    name = f"urn:page:{page_id}"
+    """The WARC records of a page, without the line breaks that end each record.
+
+    ``name`` is the id of its first record, ``refers_to`` that of the record with its payload.
+    """
     # A line break in a URL would end the header field early.
     more = {"WARC-Target-URI": url and "".join(url.splitlines()), "WARC-Payload-Digest": f"sha1:{base32_sha1(payload)}"}
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
@@ -74,7 +76,7 @@ def page_records(page_id: int, url: str | None, payload: bytes, refers_to: int |
         block = http + b"Content-Length: %d\r\n\r\n" % len(payload)
         profile = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
         yield _header("revisit", name, len(block), {
-            **more, "WARC-Profile": profile, "WARC-Refers-To": f"<urn:page:{refers_to}>"}) + block
+            **more, "WARC-Profile": profile, "WARC-Refers-To": f"<{refers_to}>"}) + block
         return
     block = http + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     parts = [block[i:i + segment_bytes] for i in range(0, len(block), segment_bytes)]
@@ -107,28 +109,48 @@ def parse_records(archive: bytes) -> Iterator[dict]:
         at = end + 4
 
 
+def _named(rows: DataFrame) -> DataFrame:
+    """``rows`` with the id of each one's record as ``name``.
+
+    The id ends with the page's. Where several rows have a page id, a digest of their
+    content and the number of the copy tell them apart.
+    """
+    repeated = stored(rows.groupBy("page_id").count().where("count > 1").select("page_id"), "repeated-pages")
+    name = lambda *parts: F.concat_ws(":", F.lit("urn:page"), *parts, "page_id").alias("name")
+    if repeated.isEmpty():
+        return rows.select("*", name())
+    repeated = small_or_shuffled(repeated, 32)
+    content = F.md5(F.concat(F.coalesce(F.md5("url"), F.lit("")), F.md5("html")))
+    copies = (rows.join(repeated, "page_id").groupBy("page_id", "url", "html").count()
+              .select("page_id", "url", "html", F.explode(F.expr("sequence(1, count)")).alias("copy")))
+    return (rows.join(repeated, "page_id", "left_anti").select("page_id", "url", "html", name())
+            .unionByName(copies.select("page_id", "url", "html", name(content, F.col("copy").cast("string")))))
+
+
 def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files under ``path``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with
     the smallest id keeps the payload and the others refer to it. A null html is an
-    empty payload. Repeated rows are written as often as they occur.
+    empty payload. Repeated rows are written as often as they occur, each as a record
+    of its own.
     """
-    rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
+    rows = _named(pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")))
     repeated = (rows.where(F.octet_length("html") >= min_revisit_bytes)
                 .groupBy(F.sha2("html", 256).alias("payload"))
-                .agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id"))
-                .where("first_id < last_id").select("payload", "first_id"))
-    marked = (rows.join(small_or_shuffled(stored(repeated, "repeated-payloads"), 160),
+                .agg(F.min(F.struct("page_id", "name")).alias("first"), F.max("page_id").alias("last_id"))
+                .where("first.page_id < last_id")
+                .select("payload", F.col("first.page_id").alias("first_id"), F.col("first.name").alias("first_name")))
+    marked = (rows.join(small_or_shuffled(stored(repeated, "repeated-payloads"), 256),
                         F.sha2("html", 256) == F.col("payload"), "left")
-              .select("page_id", "url", F.encode("html", "UTF-8").alias("payload"),
-                      F.when(F.col("first_id") != F.col("page_id"), F.col("first_id")).alias("refers_to")))
+              .select("name", "url", F.encode("html", "UTF-8").alias("payload"),
+                      F.when(F.col("first_id") != F.col("page_id"), F.col("first_name")).alias("refers_to")))
 
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"record": [
-                r for page_id, url, payload, first in batch.itertuples(index=False)
-                for r in page_records(page_id, url, bytes(payload), None if pd.isna(first) else int(first))]},
+                r for name, url, payload, first in batch.itertuples(index=False)
+                for r in page_records(name, url, bytes(payload), first)]},
                 dtype=object)
 
     (marked.mapInPandas(records, "record binary").select(F.col("record").cast("string"))

@@ -33,6 +33,19 @@ def test_archives_give_every_payload_back(spark):
             assert rows[i].record_type == "response" and bytes(rows[i].payload or b"") == payload
 
 
+def test_archives_give_repeated_pages_back(spark):
+    long, other = "é" * 100_000, "x" * 100_000
+    rows = [(1, "http://a/", long), (1, "http://a/", long), (1, None, other), (2, "http://b/", long), (3, None, "y")]
+    path = new_run_dir(spark, "archives")
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), path)
+    found = {r.record_id: r for r in warc.read_archives(spark, path).collect()}
+    assert len(found) == len(rows)
+    got = [(int(n.split(":")[-1]), r.url, bytes(r.payload or b"").decode()) for n, r in found.items()]
+    assert sorted(got, key=str) == sorted([*rows[:3], (2, "http://b/", ""), rows[4]], key=str)
+    revisit, = (r for r in found.values() if r.record_type == "revisit")
+    assert bytes(found[revisit.refers_to].payload).decode() == long
+
+
 def test_damaged_framing_is_an_error():
     with pytest.raises(ValueError):
         warc.unchunked(b"5\r\nabc\r\n0\r\n\r\n")
