@@ -3,8 +3,10 @@
 The first pass looks at each block alone. Its length, the share of its text in links
 and its share of common words decide whether it is text or boilerplate, or leave it
 undecided. In the second pass undecided short blocks take the label of the nearest
-decided neighbour. Elements whose purpose is stated in the markup, such as menus and
-comments, are boilerplate whatever they say, and a stated article bounds the search.
+decided neighbour. Elements that are menus, forms or the like by their tag are
+boilerplate whatever they say, and a stated article bounds the search. So are elements
+whose class, id or role names such a purpose, unless they hold an article or long
+running text: then the name is only that of a wrapper, and the two passes decide.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from panelcast.llm.stopwords import COMMON_WORDS
 from panelcast.sources.tables import read_table
 
 SHORT = 70
+#: Running text of this length overrules the names of the elements around it.
+LONG = 200
 MAX_LINK_SHARE = 0.33
 MIN_COMMON_SHARE = 0.15
 
@@ -38,11 +42,12 @@ _ARTICLE = {"article", "main"}
 #: Elements that end when a sibling of their kind begins.
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Words in a class, id or role that mark boilerplate.
+#: Classes, ids and roles that mark boilerplate.
 _PURPOSE = set("""ad ads adbox advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup
     promo promotion related reply replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
-    """.split())
+    comment-list comments-area cookie-banner cookie-notice main-navigation nav-menu post-navigation related-posts
+    share-buttons site-footer social-links widget-area""".split())
 
 
 @dataclass
@@ -55,27 +60,51 @@ class Block:
     article: bool
 
 
-def _states_boilerplate(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _BOILERPLATE or (tag == "header" and not in_article):
-        return True
-    if tag in ("body", "html") or "=" not in attributes:
+@dataclass(eq=False)
+class Name:
+    """The boilerplate purpose that an element's class, id or role states.
+
+    ``around`` is the next such element outside. What overrules a name overrules all around it.
+    """
+
+    around: Name | None
+    overruled: bool = False
+
+
+def _is_boilerplate(tag: str, in_article: bool) -> bool:
+    return tag in _BOILERPLATE or (tag == "header" and not in_article)
+
+
+def _names_boilerplate(tag: str, attributes: str) -> bool:
+    if tag in _ARTICLE or tag in ("body", "html") or "=" not in attributes:
         return False
-    return any(not _PURPOSE.isdisjoint(re.split(r"[^a-z]+", m[1].lower())) for m in _NAMED.finditer(attributes))
+    return any(not _PURPOSE.isdisjoint(m[1].strip("\"'").lower().split()) for m in _NAMED.finditer(attributes))
 
 
 def blocks_of(page: str) -> list[Block]:
     """The blocks of a page in order, white space collapsed and character references decoded."""
     found: list[Block] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, in boilerplate, in an article
+    names: list[Name | None] = []
+    outside = (False, False, None)
+    # tag, in boilerplate by tag, in an article, innermost name
+    stack: list[tuple[str, bool, bool, Name | None]] = []
     parts: list[str] = []
     link_parts: list[str] = []
     links = at = 0
 
+    def overrule(name: Name | None) -> None:
+        while name and not name.overruled:
+            name.overruled = True
+            name = name.around
+
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            bad, article = stack[-1][1:] if stack else (False, False)
+            bad, article, name = stack[-1][1:] if stack else outside
             found.append(Block(text, len(" ".join(html.unescape("".join(link_parts)).split())), bad, article))
+            names.append(name)
+            if name and not bad and len(text) >= LONG and not _is_linked(found[-1]) and _is_running(text):
+                overrule(name)
         parts.clear()
         link_parts.clear()
 
@@ -94,7 +123,8 @@ def blocks_of(page: str) -> list[Block]:
             add(" ")
         elif m[1]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if tag not in _INLINE or (depth is not None and stack[depth][1] and not (depth and stack[depth - 1][1])):
+            around = stack[depth - 1][1:] if depth else outside
+            if tag not in _INLINE or (depth is not None and stack[depth][1:] != around):
                 close_block()
             if depth is not None:
                 del stack[depth:]
@@ -103,35 +133,45 @@ def blocks_of(page: str) -> list[Block]:
             end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
             at = end.end() if end else len(page)
         elif tag not in _VOID:
-            bad, article = stack[-1][1:] if stack else (False, False)
-            states = _states_boilerplate(tag, m[3], article)
-            if tag not in _INLINE or (states and not bad):
+            states = _is_boilerplate(tag, bool(stack) and stack[-1][2])
+            named = _names_boilerplate(tag, m[3])
+            if tag not in _INLINE or named:
                 close_block()
             if tag not in _INLINE:
                 ends = _SIBLINGS.get(tag, set()) | {"p"}
                 while stack and (stack[-1][0] in ends or stack[-1][0] in _INLINE):
                     stack.pop()
-                bad, article = stack[-1][1:] if stack else (False, False)
                 links = sum(s[0] == "a" for s in stack)
-            stack.append((tag, bad or states, article or tag in _ARTICLE))
+            bad, article, name = stack[-1][1:] if stack else outside
+            if tag in _ARTICLE:
+                overrule(name)
+            stack.append((tag, bad or states, article or tag in _ARTICLE, Name(name) if named else name))
             links += tag == "a"
         elif tag not in _INLINE:
             close_block()
     add(page[at:])
     close_block()
+    for block, name in zip(found, names):
+        block.boilerplate |= name is not None and not name.overruled
     return found
 
 
+def _is_linked(block: Block) -> bool:
+    return block.link_chars > MAX_LINK_SHARE * len(block.text)
+
+
+def _is_running(text: str) -> bool:
+    words = re.findall(r"[^\W\d_]+", text.lower())
+    return bool(words) and sum(w in COMMON_WORDS for w in words) >= MIN_COMMON_SHARE * len(words)
+
+
 def _alone(block: Block) -> bool | None:
     """Whether a block is text, judged by itself; null if that can't be told."""
-    if block.boilerplate or block.link_chars > MAX_LINK_SHARE * len(block.text):
+    if block.boilerplate or _is_linked(block):
         return False
     if len(block.text) < SHORT:
         return None
-    if block.article:
-        return True
-    words = re.findall(r"[^\W\d_]+", block.text.lower())
-    return bool(words) and sum(w in COMMON_WORDS for w in words) >= MIN_COMMON_SHARE * len(words)
+    return block.article or _is_running(block.text)
 
 
 def main_text(page: str | None) -> str:

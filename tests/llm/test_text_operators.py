@@ -239,6 +239,17 @@ def test_main_text_without_boilerplate():
     assert [html_text.main_text(x) for x in (None, "", "<p", "<!-- x", "<script>x")] == [""] * 5
 
 
+def test_names_of_wrappers_keep_the_text():
+    prose = "The river ran to the sea and it was cold in the morning when we came to the bridge."
+    for page in (f'<article class="post comments-open"><p>{prose}</article>', f'<main id="widget"><p>{prose}</main>',
+                 f'<div class="site has-sidebar"><p>{prose}</div>', f'<div class="elementor-widget"><p>{prose}</div>',
+                 f'<div class="sidebar"><div class="widget"><article><p>{prose}</article></div><p>{prose} No.</div>'):
+        assert html_text.main_text(page) == prose
+    long = " ".join([prose] * 3)
+    page = f'<div class="widget"><h2>Title</h2><p>{long}<p>{prose}<div class="share">{prose}</div></div>'
+    assert html_text.main_text(page) == f"Title\n{long}\n{prose}"
+
+
 def test_crc_of_packed_pieces(spark, tokenizer):
     row = packing.packed_pieces(documents(spark, ["a b"]), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).first()
     ids = np.array(tokenizer.encode("a b", add_special_tokens=False).ids + [1], "<u4")
