@@ -1,14 +1,16 @@
 """Licence scanning by canonical digest.
 
 Licence texts are copied with other line breaks, quotes, names and spellings. Each
-text is brought to a canonical form: lower case, no copyright lines, one spelling of
-equivalent words, words separated by single spaces. Its digest is then joined with
+text is brought to a canonical form: lower case, no title or copyright lines, one
+spelling of equivalent words, words separated by single spaces. Its digest is then joined with
 the digests of known texts. Whole documents match licence files; whole lines match
 the notices that name a licence.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,13 +21,22 @@ from panelcast.sources.tables import read_table
 EQUIVALENT = {"licence": "license", "sub license": "sublicense", "non commercial": "noncommercial",
               "copyright owner": "copyright holder", "merchantibility": "merchantability", "https": "http"}
 
+#: Canonical titles that may stand before a licence text.
+TITLES = ["(the )?mit license( mit)?", "(the )?(isc|internet systems consortium) license( isc)?",
+          "(the )?(bsd )?zero clause bsd( license)?( 0bsd)?", "(the )?bsd zero clause license( 0bsd)?",
+          "(the )?bsd [23] clause( (new or revised|simplified))?( license)?", "(the )?[23] clause bsd license",
+          "(the )?(new |modified |simplified |revised )?bsd license", "(the )?unlicense", "license"]
+
+#: Texts that end their terms with this line are also copied without what follows.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
 _AS_IS = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
 INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
 SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
 PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH
 THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
-#: Known licence texts, and the notices that name a licence in one line.
+#: Short licence texts, and the notices that name a licence in one line. The long texts are files.
 KNOWN = [
     ("MIT", """MIT License
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -58,21 +69,35 @@ Permission to use, copy, modify, and/or distribute this software for any purpose
 ]
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """The licence texts of the folder ``license_texts``, which has a folder for each licence id."""
+    texts = [(folder.name, file.read_text("utf-8")) for folder in files(__package__).joinpath("license_texts").iterdir()
+             for file in folder.iterdir()]
+    return texts + [(name, text[:text.index(END_OF_TERMS) + len(END_OF_TERMS)]) for name, text in texts
+                    if END_OF_TERMS in text]
+
+
 def canonical_lines(text: Column) -> Column:
     """The canonical form of each line, without copyright lines and empty ones."""
     plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}©\r\n]+", " ")
     for spelling, word in EQUIVALENT.items():
         plain = F.replace(plain, F.lit(spelling), F.lit(word))
-    # A line that states an owner: the word or sign followed by a year or by "by".
-    owned = r"^(copyright|©|c (?=\d{4}))( ?(copyright|c|©))* ?(\d{4}.*|by .*|$)"
+    # A line that states an owner: the sign, or the word followed by the sign, a year or "by". A "(c)"
+    # without either can also number a clause.
+    owned = r"^(©|copyright ?(©|c( |$)|copyright|\d{4}|yyyy|by |$)|c (©|copyright|\d{4}))"
     return F.filter(F.transform(F.split(plain, r"[\r\n]+"), lambda line: F.trim(line)),
                     lambda line: (line != "") & (line != "all rights reserved") & ~line.rlike(owned))
 
 
+def canonical_text(lines: Column) -> Column:
+    """The canonical form of a whole text, from that of its lines: joined, without titles before it."""
+    return F.regexp_replace(F.array_join(lines, " "), f"^(({'|'.join(TITLES)}) )+", "")
+
+
 def known_digests(spark: SparkSession, known: list[tuple[str, str]] | None = None) -> DataFrame:
     """``license_id``, ``digest`` and ``size`` (code points of the canonical form) of known texts."""
-    rows = spark.createDataFrame(known or KNOWN, "license_id string, text string")
-    form = F.array_join(canonical_lines(F.col("text")), " ")
+    rows = spark.createDataFrame(known or KNOWN + full_texts(), "license_id string, text string")
+    form = canonical_text(canonical_lines(F.col("text")))
     return (rows.select("license_id", F.sha2(form, 256).alias("digest"), F.length(form).alias("size"))
             .groupBy("digest", "size").agg(F.min("license_id").alias("license_id")))
 
@@ -88,7 +113,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", tex
     id_type = docs.schema[id_col].dataType
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = docs.select(F.col(id_col).alias("id"), canonical_lines(text).alias("lines"))
-    parts = lines.select("id", F.array_join("lines", " ").alias("whole"), "lines")
+    parts = lines.select("id", canonical_text(F.col("lines")).alias("whole"), "lines")
     # Only a part as long as some known text can have its digest, so the others needn't be hashed.
     sizes = [r.size for r in known.select("size").distinct().collect()]
     fits = F.filter("lines", lambda line: F.length(line).isin(sizes))

@@ -210,6 +210,18 @@ def test_licenses_ignore_names_case_and_layout(spark):
     assert [(r.license_id, r.notices) for r in rows] == [("MIT", []), (None, ["MIT"]), (None, []), (None, []), (None, [])]
 
 
+def test_licenses_of_whole_texts(spark):
+    mit = dict((k, v) for k, v in reversed(licenses.KNOWN) if len(v) > 500)["MIT"].partition("\n")[2]
+    whole = licenses.full_texts()
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0",
+            "Unlicense"} <= {name for name, _ in whole}
+    cases = [("MIT", mit), ("MIT", "The MIT License (MIT)\n\nCopyright (c) Some Corporation.\n\n" + mit),
+             ("MIT", "© Someone\n" + mit), ("BSD-2-Clause", "BSD 2-Clause License\n\nCopyright (c) 2020, Someone\n"
+                                            + dict(whole)["BSD-2-Clause"]), *whole]
+    rows = licenses.scan_licenses(documents(spark, [text for _, text in cases]), licenses.known_digests(spark))
+    assert [r.license_id for r in rows.orderBy("doc_id").collect()] == [name for name, _ in cases]
+
+
 def test_fingerprints_follow_the_words(spark, data_root):
     rows = fingerprints.document_fingerprints(spark, data_root + "/sf0.001").cache()
     docs = {r.doc_id: r.text or "" for r in read_table(spark, data_root + "/sf0.001", "documents").collect()}
