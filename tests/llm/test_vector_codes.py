@@ -51,8 +51,7 @@ def test_groups_far_apart_are_assigned_by_their_sums():
 
 
 @pytest.mark.parametrize("partitions", [1, 5])
-def test_training_equals_brute_force(spark, partitions, monkeypatch):
-    monkeypatch.setattr(codes, "TREE", 100)
+def test_training_equals_brute_force(spark, partitions):
     rng = np.random.default_rng(5)
     values = rng.normal(0, 0.01, (400, 8)).round(4)
     ids = np.r_[np.arange(395), [3, 3, 7, 7, 7]] - 9
