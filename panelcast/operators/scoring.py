@@ -253,7 +253,7 @@ def forecast_next_day(history: DataFrame, configs: DataFrame, trees: DataFrame,
     The value is reported to two decimals (halves to even on the binary value)
     while the go decision uses the unrounded value. Sites that cannot be
     forecast carry an error instead: 'no_history', 'no_model',
-    'unknown_feature' or 'no_complete_row'.
+    'unknown_feature' or 'no_complete_row'. A model without trees is no model.
     """
     frame = scoring_frame(history, configs, trees).where("complete")
     newest = (frame.groupBy("site", "model_id")
@@ -262,7 +262,8 @@ def forecast_next_day(history: DataFrame, configs: DataFrame, trees: DataFrame,
               .select("site", F.col("_r.date").alias("feature_date"),
                       walk_trees(F.coalesce(F.col("trees"), F.array()), F.col("_r.values")).alias("raw")))
     history_sites = history.select("site").distinct().withColumn("_has_history", F.lit(True))
-    registry = model_in_force(configs).select(
+    with_trees = trees.where("node = 0").select("model_id").distinct()
+    registry = model_in_force(configs).join(with_trees, "model_id", "left_semi").select(
         "site", "threshold", F.forall("selected_features", _is_known).alias("_known"))
     value = predicted_catch(F.col("raw"))
     joined = (sites.select("site").distinct()

@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import enrich, evaluate, features, ingest, scoring, series, sites, snapshot
-from panelcast.plans import daily, history_jobs
+from panelcast.operators import enrich, evaluate, explain, features, ingest, scoring, series, sites, snapshot
+from panelcast.plans import catch_up, daily, history_jobs
 from panelcast.session import new_run_dir, shared_dir
 from panelcast.sources import arrivals, feeds, forecast_log, history_store, reports
 from panelcast.sources.tables import TableSet
@@ -313,6 +313,12 @@ def forecast_next_day(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     return tidy(scoring.forecast_next_day(t.daily_history, t.model_configs, t.model_trees, t.sites, as_of))
 
 
+def explain_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    """The inputs of each site's next-day forecast, their usual values and how far each moved the forecast."""
+    t = _t(spark, root)
+    return explain.explain_forecasts(t.daily_history, t.model_configs, t.model_trees, t.sites)
+
+
 def append_forecast_log(spark: SparkSession, root: str, as_of: str = AS_OF,
                         created_at: str = RUN_TIME) -> DataFrame:
     """Append the day's successful forecasts to a log store (created by the
@@ -327,6 +333,34 @@ def append_forecast_log(spark: SparkSession, root: str, as_of: str = AS_OF,
     return tidy(t.forecast_log.select(*forecast_log.LOG_COLUMNS).unionByName(appended))
 
 
+def _missed_forecasts(spark: SparkSession, root: str, as_of: str) -> DataFrame:
+    """Every forecast that the log misses, made up or with the reason why it can't be."""
+    t = _t(spark, root)
+    shared_dir(spark)
+    return catch_up.replay_runs(catch_up.missed_days(t.forecast_log, t.sites, as_of), t.daily_history,
+                                t.model_configs, t.model_trees, as_of).checkpoint(eager=True)
+
+
+def catch_up_forecasts(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The forecast log with every missed forecast made up as its own evening's run would have made it.
+
+    The made-up rows (``is_new``) are appended to a log store under the shared folder;
+    the logged rows stay as they are.
+    """
+    made_up = _missed_forecasts(spark, root, as_of).where(F.col("error").isNull())
+    path = new_run_dir(spark, "forecast-log")
+    forecast_log.append_to_log(made_up, path)
+    logged = _t(spark, root).forecast_log.select(*forecast_log.LOG_COLUMNS)
+    return (logged.withColumn("is_new", F.lit(False))
+            .unionByName(forecast_log.read_log_store(spark, path).withColumn("is_new", F.lit(True))))
+
+
+def forecasts_still_missed(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """The forecasts that the log misses and that can't be made up either, with the reason."""
+    return (_missed_forecasts(spark, root, as_of).where(F.col("error").isNotNull())
+            .select("site", "prediction_date", "error"))
+
+
 def daily_run(spark: SparkSession, root: str, as_of: str = AS_OF, created_at: str = RUN_TIME) -> DataFrame:
     """Forecast, latest actuals and accuracy per site; the forecasts are
     appended to a log store under the shared folder."""
