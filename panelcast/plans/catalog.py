@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import enrich, evaluate, explain, features, ingest, scoring, series, sites, snapshot
-from panelcast.plans import catch_up, daily, history_jobs
+from panelcast.plans import catch_up, daily, history_jobs, repair
 from panelcast.session import new_run_dir, shared_dir
-from panelcast.sources import arrivals, feeds, forecast_log, history_store, reports
+from panelcast.sources import arrivals, feeds, forecast_log, history_store, reports, versioned_history
 from panelcast.sources.tables import TableSet
 
 AS_OF = "2027-01-01"
@@ -396,6 +396,22 @@ def backfill_summary(spark: SparkSession, root: str) -> DataFrame:
     return history_jobs.backfill_summary(history_jobs.backfill_parse(t.report_files, t.sites), t.sites)
 
 
+def repair_history(spark: SparkSession, root: str) -> DataFrame:
+    """The stored history in line with all landed reports: late days added, changed ones corrected.
+
+    The history is put into a versioned store under the shared folder and repaired there.
+    """
+    t = _t(spark, root)
+    path = new_run_dir(spark, "history")
+    versioned_history.replace_months(spark, enrich.conform_history(t.daily_history), path)
+    return repair.repair_history(spark, t.report_files, t.sites, _feeds(t), path)
+
+
+def repair_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per site, how many report days a repair adds, corrects and leaves, and how many rows it keeps."""
+    return repair.repair_summary(repair_history(spark, root))
+
+
 def incremental_update(spark: SparkSession, root: str, target: str = TARGET) -> DataFrame:
     """Extend the stored history up to ``target``; the sites that gained rows
     are enriched and written to a fresh store under the shared folder."""
