@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.operators import enrich, evaluate, explain, features, ingest, scoring, series, sites, snapshot
+from panelcast.operators import (
+    enrich, evaluate, explain, features, ingest, scoring, series, sites, snapshot, training)
 from panelcast.plans import catch_up, daily, history_jobs, repair
-from panelcast.session import new_run_dir, shared_dir
-from panelcast.sources import arrivals, feeds, forecast_log, history_store, reports, versioned_history
+from panelcast.session import new_run_dir, written
+from panelcast.sources import (
+    arrivals, feeds, forecast_log, history_store, model_store, reports, versioned_history)
 from panelcast.sources.tables import TableSet
 
 AS_OF = "2027-01-01"
@@ -313,6 +315,31 @@ def forecast_next_day(spark: SparkSession, root: str, as_of: str = AS_OF) -> Dat
     return tidy(scoring.forecast_next_day(t.daily_history, t.model_configs, t.model_trees, t.sites, as_of))
 
 
+def _trained(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Train and store a model for each site; the days it was made from and the predicted test days."""
+    history = _t(spark, root).daily_history
+    days = written(training.model_days(history), "model-days")
+    path = new_run_dir(spark, "models")
+    model_store.append_models(*training.train_site_models(days, RUN_TIME), path)
+    configs, trees = model_store.read_models(spark, path)
+    if not scoring.validate_model_configs(configs, trees).where(~F.col("ok")).isEmpty():
+        raise RuntimeError(f"a trained model can't be used for scoring: {path}")
+    scored = scoring.score_site_models(history, configs, trees).select("site", "date", "predicted_catch")
+    tested = days.where("is_test").select("site", "date", "aji_per_person")
+    return days, tested.join(scored, ["site", "date"], "left")
+
+
+def train_site_models(spark: SparkSession, root: str) -> DataFrame:
+    """Train and store a catch model for each site and predict its newest fifth of days with it."""
+    return _trained(spark, root)[1]
+
+
+def trained_model_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Per site the error of a newly trained model on its newest days, beside that of the mean."""
+    days, tested = _trained(spark, root)
+    return training.test_errors(tested, days)
+
+
 def explain_forecasts(spark: SparkSession, root: str) -> DataFrame:
     """The inputs of each site's next-day forecast, their usual values and how far each moved the forecast."""
     t = _t(spark, root)
@@ -336,9 +363,8 @@ def append_forecast_log(spark: SparkSession, root: str, as_of: str = AS_OF,
 def _missed_forecasts(spark: SparkSession, root: str, as_of: str) -> DataFrame:
     """Every forecast that the log misses, made up or with the reason why it can't be."""
     t = _t(spark, root)
-    shared_dir(spark)
-    return catch_up.replay_runs(catch_up.missed_days(t.forecast_log, t.sites, as_of), t.daily_history,
-                                t.model_configs, t.model_trees, as_of).checkpoint(eager=True)
+    missed = catch_up.missed_days(t.forecast_log, t.sites, as_of)
+    return written(catch_up.replay_runs(missed, t.daily_history, t.model_configs, t.model_trees, as_of), "missed-forecasts")
 
 
 def catch_up_forecasts(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -366,8 +392,7 @@ def daily_run(spark: SparkSession, root: str, as_of: str = AS_OF, created_at: st
     appended to a log store under the shared folder."""
     t = _t(spark, root)
     results = daily.daily_run(t.daily_history, t.forecast_log, t.model_configs, t.model_trees, t.sites, as_of)
-    shared_dir(spark)
-    shared = results.checkpoint(eager=True)
+    shared = written(results, "daily-results")
     daily.log_daily_run(shared, t.model_configs, t.model_trees, new_run_dir(spark, "daily-log"), created_at)
     return tidy(shared)
 
@@ -416,8 +441,7 @@ def incremental_update(spark: SparkSession, root: str, target: str = TARGET) ->
     """Extend the stored history up to ``target``; the sites that gained rows
     are enriched and written to a fresh store under the shared folder."""
     t = _t(spark, root)
-    shared_dir(spark)
-    new = history_jobs.new_report_rows(t.daily_history, t.report_files, t.sites, target).checkpoint(eager=True)
+    new = written(history_jobs.new_report_rows(t.daily_history, t.report_files, t.sites, target), "new-days")
     updated = history_jobs.extended_history(t.daily_history, new)
     history_jobs.store_update(spark, updated, _feeds(t), new_run_dir(spark, "history"))
     return tidy(updated.select("site", "date", "aji_count", "visitors", "water_temp", "weather", "is_new"))

@@ -20,6 +20,7 @@ from panelcast.operators.enrich import enrich_history
 from panelcast.operators.ingest import assemble_days
 from panelcast.operators.sites import history_marks, pending_days
 from panelcast.schemas import BASE_COLUMNS
+from panelcast.session import written
 from panelcast.sources.history_store import replace_sites
 from panelcast.sources.reports import newest_per_day, report_file_rows
 
@@ -87,8 +88,9 @@ def backfill(spark: SparkSession, report_files: DataFrame, sites: DataFrame, fee
              store_path: str) -> tuple[DataFrame, DataFrame]:
     """Rebuild, enrich and store the history of every registered site with at
     least one usable day; returns (stored rows, load summary). Sites without
-    a usable day keep whatever was stored and get an error in the summary."""
-    parsed = backfill_parse(report_files, sites)
+    a usable day keep whatever was stored and get an error in the summary. Reports
+    are parsed once; everything else starts from the stored days."""
+    parsed = written(backfill_parse(report_files, sites), "report-days")
     rows = backfill_rows(parsed)
     enriched = enrich_history(rows, feeds.weather, feeds.marine, feeds.holidays)
     replace_sites(spark, enriched, store_path)

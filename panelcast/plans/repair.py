@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from panelcast.operators.enrich import conform_history, enrich_history
 from panelcast.plans.history_jobs import Feeds, backfill_parse, backfill_rows
 from panelcast.schemas import BASE_COLUMNS, ENRICHMENT_COLUMNS, HISTORY_COLUMNS
-from panelcast.session import shared_dir
+from panelcast.session import written
 from panelcast.sources.versioned_history import read_history, replace_months
 
 _MEASURES = BASE_COLUMNS[2:]
@@ -63,10 +63,9 @@ def repair_history(spark: SparkSession, report_files: DataFrame, sites: DataFram
     Rejected report days and sites that aren't registered change nothing. A second
     repair finds nothing to write.
     """
-    shared_dir(spark)
-    reports = backfill_rows(backfill_parse(report_files, sites)).checkpoint(eager=True)
-    compared = compare_with_reports(read_history(spark, store_path), reports).checkpoint(eager=True)
-    enriched = enrich_changed_sites(compared, feeds).checkpoint(eager=True)
+    reports = written(backfill_rows(backfill_parse(report_files, sites)), "report-days")
+    compared = written(compare_with_reports(read_history(spark, store_path), reports), "compared-days")
+    enriched = written(enrich_changed_sites(compared, feeds), "enriched-days")
     month = F.date_format("date", "yyyy-MM")
     months = enriched.where("rewrite").select("site", month.alias("_month")).distinct()
     rows = enriched.withColumn("_month", month).join(months, ["site", "_month"], "left_semi").select(*HISTORY_COLUMNS)

@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "panelcast", master: str | None = None,
@@ -68,3 +68,14 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder under the shared folder for one run's outputs."""
     return os.path.join(shared_dir(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def written(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under the shared folder and read it back.
+
+    What follows starts from files that every executor can reach, so rows are computed
+    once (a checkpoint computes them twice) and a lost executor costs nothing.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -4,7 +4,7 @@ Rewriting one file per site does not scale to many sites, so rows are
 partitioned into a fixed number of site buckets. Replacing some sites
 rewrites only the buckets holding them (dynamic partition overwrite); rows of
 other sites in those buckets are carried over unchanged. The new bucket
-contents are checkpointed before the overwrite, so the write never reads the
+contents are written elsewhere before the overwrite, so the write never reads the
 files it replaces.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.schemas import HISTORY_SCHEMA
-from panelcast.session import shared_dir
+from panelcast.session import written
 
 BUCKET_COLUMN = "site_bucket"
 DEFAULT_BUCKETS = 64
@@ -54,10 +54,9 @@ def replace_sites(spark: SparkSession, rows: DataFrame, path: str,
                 .join(touched.select("site"), "site", "left_anti")
                 .select(*columns, BUCKET_COLUMN))
         new = new.unionByName(kept)
-    shared_dir(spark)
     # Spread by (bucket, site): a large bucket is written by many tasks, and
     # each file still holds whole sites.
-    staged = new.repartition(BUCKET_COLUMN, "site").checkpoint(eager=True)
+    staged = written(new.repartition(BUCKET_COLUMN, "site"), "staged-history")
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BUCKET_COLUMN).parquet(path))
 

@@ -36,7 +36,7 @@ from panelcast.schemas import ARRIVALS_SCHEMA, BASE_COLUMNS, HISTORY_COLUMNS
 from panelcast.sources.arrivals import parse_arrival_keys
 from panelcast.sources.history_store import read_history_store, replace_sites
 from panelcast.sources.reports import report_file_rows
-from panelcast.session import shared_dir
+from panelcast.session import written
 
 _ORDER = ["received_at", "arrival_id"]
 
@@ -55,10 +55,8 @@ def batch_appends(arrivals: DataFrame, history: DataFrame, report_files: DataFra
         "site", F.coalesce(F.date_add("mark", 1), "_first").alias("_first"), "_last")
     files = (report_file_rows(report_files).join(opened, "site")
              .where(F.col("date").between(F.col("_first"), F.col("_last"))).drop("_first", "_last"))
-    # Parsed once per batch and stored in the shared checkpoint folder: the
-    # states are read by three lookups below.
-    shared_dir(arrivals.sparkSession)
-    states = day_states(files).checkpoint(eager=True)
+    # Parsed once per batch and stored: the states are read by three lookups below.
+    states = written(day_states(files), "day-states")
 
     # Sites without rows: the first notification whose own day parses starts them.
     empty = arrivals_m.where(F.col("mark").isNull()).select("site", "date", *_ORDER)
@@ -140,8 +138,7 @@ def update_from_batch(spark: SparkSession, batch: DataFrame, report_files: DataF
     """Apply one micro-batch of notifications to the history store: only the
     sites that gained rows are enriched and rewritten."""
     stored = read_history_store(spark, store_path)
-    new = batch_appends(batch, stored, report_files, sites)
-    new = new.checkpoint(eager=True)
+    new = written(batch_appends(batch, stored, report_files, sites), "new-days")
     if new.isEmpty():
         return
     gained = new.select("site").distinct()
