@@ -83,6 +83,18 @@ def first_number_run(text: Column) -> Column:
     return F.regexp_extract(ascii_digits(text), r"([0-9.]+)", 1)
 
 
+def written_number(text: Column) -> Column:
+    """The first number of a text as a reader would take it, or NULL.
+
+    Full-width characters count as their ASCII forms. A number may have a minus sign
+    directly before it and a decimal part, and a comma before exactly three digits
+    groups them; any other comma ends it.
+    """
+    plain = F.translate(text, "".join(map(chr, range(0xFF01, 0xFF5F))), "".join(map(chr, range(0x21, 0x7F))))
+    grouped = F.regexp_replace(plain, r"(?<=[0-9]),(?=[0-9]{3}(?![0-9]))", "")
+    return F.regexp_substr(grouped, F.lit(r"-?[0-9]+(\.[0-9]+)?")).try_cast("double")
+
+
 def whole_number(text: Column) -> Column:
     """The value of a cell holding only a whole number, optionally signed and
     surrounded by spaces; NULL for anything else."""

@@ -83,14 +83,16 @@ def target_species_counts(report_files: DataFrame, species: str = TARGET_SPECIES
             .select("site", "date", species_total(F.col("body_rows"), species).alias("aji_count")))
 
 
-def assemble_days(days: DataFrame, species: str = TARGET_SPECIES) -> DataFrame:
+def assemble_days(days: DataFrame, species: str = TARGET_SPECIES, keep_rows: bool = False) -> DataFrame:
     """One daily record per row of :func:`day_files`, or the reason it is
     rejected: 'missing_head', 'empty_head', 'bad_temperature', 'missing_body'
     or 'bad_body' (the first that applies). Rejected days have NULL measures.
-    Columns of ``days`` besides the file contents are carried through."""
+    Columns of ``days`` besides the file contents are carried through, with
+    ``keep_rows`` also the parsed ``head_rows`` and ``body_rows``."""
     extra = [c for c in days.columns if c not in ("site", "date", "head_content", "body_content")]
     rows = with_parsed_rows(with_parsed_rows(days, "head_content", "head_rows"), "body_content", "body_rows") \
         .select("site", "date", *extra, "head_rows", "body_rows")
+    extra += ["head_rows", "body_rows"] if keep_rows else []
     m = head_measures(F.col("head_rows"))
     body_empty = F.try_element_at(F.col("body_rows"), F.lit(1))["cells"].isNull()
     error = (F.when(F.col("head_rows").isNull(), F.lit("missing_head"))

@@ -11,7 +11,7 @@ table; the feature rows themselves stay distributed.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import round2_half_even
@@ -235,6 +235,39 @@ def backtest_accuracy(scored: DataFrame, configs: DataFrame, labels: DataFrame,
                     count("recall_total").alias("recall_total")))
 
 
+def best_thresholds(scored: DataFrame, configs: DataFrame, labels: DataFrame, sites: DataFrame) -> DataFrame:
+    """Per site the go threshold under which its model's decisions agree best with actual go days.
+
+    Takes the same tables as :func:`backtest_accuracy` and compares the same days.
+    Every predicted catch, rounded to six decimals, is tried as the threshold; the
+    greatest F1 score wins, then the greatest threshold. Sites without an actual go day
+    among the compared ones have no row.
+    """
+    value = F.round("predicted_catch", 6)
+    counts = (scored.join(labels, ["site", "date"]).groupBy("site", value.alias("value"))
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if("actual_go").alias("go")))
+    whole = Window.partitionBy("site")
+    from_above = whole.orderBy(F.desc("value"))
+    f1 = lambda hits, predicted, actual: F.try_divide(2 * F.col(hits), F.col(predicted) + F.col(actual))
+    tried = counts.select("site", "value", F.sum("go").over(from_above).alias("hits"),
+                          F.sum("n").over(from_above).alias("predicted_go"), F.sum("go").over(whole).alias("actual_go"))
+    best = (tried.where("actual_go > 0").withColumn("f1", f1("hits", "predicted_go", "actual_go")).groupBy("site")
+            .agg(F.max(F.struct("f1", F.col("value").alias("threshold"), "hits", "predicted_go", "actual_go")).alias("_b")))
+    current = backtest_accuracy(scored, configs, labels, sites).select(
+        "site", f1("precision_hits", "precision_total", "recall_total").alias("current_f1"))
+    thresholds = model_in_force(configs).select("site", F.col("threshold").alias("current_threshold"))
+    return (best.join(current, "site").join(thresholds, "site")
+            .select("site", "_b.threshold", "_b.hits", "_b.predicted_go", "_b.actual_go", "_b.f1",
+                    "current_threshold", "current_f1"))
+
+
+def with_thresholds(configs: DataFrame, tuned: DataFrame) -> DataFrame:
+    """The configs in force, with the thresholds of ``tuned`` for the sites it has."""
+    new = tuned.select("site", F.col("threshold").alias("_tuned"))
+    return (model_in_force(configs).join(configs.select("model_id", "registered_at").distinct(), "model_id")
+            .join(new, "site", "left").withColumn("threshold", F.coalesce("_tuned", "threshold")).select(configs.columns))
+
+
 def complete_feature_rows(history: DataFrame, configs: DataFrame, trees: DataFrame) -> DataFrame:
     """Per site with a usable model: the newest complete row's date, the number
     of complete rows and the number of series rows."""

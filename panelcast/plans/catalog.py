@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.operators import (
-    enrich, evaluate, explain, features, ingest, scoring, series, sites, snapshot, training)
+    enrich, evaluate, explain, features, ingest, report_checks, scoring, series, sites, snapshot,
+    training)
 from panelcast.plans import catch_up, daily, history_jobs, repair
 from panelcast.session import new_run_dir, written
 from panelcast.sources import (
@@ -118,6 +119,11 @@ def parse_daily_reports(spark: SparkSession, root: str) -> DataFrame:
     return tidy(ingest.parse_daily_reports(_t(spark, root).report_files))
 
 
+def misread_report_values(spark: SparkSession, root: str) -> DataFrame:
+    """Report values that are stored otherwise than the report says, such as 1,200 visitors read as 1."""
+    return report_checks.misread_report_values(_t(spark, root).report_files)
+
+
 def resolve_sites(spark: SparkSession, root: str) -> DataFrame:
     """Every site key seen in report paths, matched to the registered sites."""
     t = _t(spark, root)
@@ -309,6 +315,14 @@ def forecast_backtest_accuracy(spark: SparkSession, root: str) -> DataFrame:
     return scoring.backtest_accuracy(scored, t.model_configs, evaluate.label_actuals(t.daily_history), t.sites)
 
 
+def tune_go_thresholds(spark: SparkSession, root: str) -> DataFrame:
+    """The go threshold that would have served each site best, stored for the next forecasts."""
+    t = _t(spark, root)
+    scored = written(scoring.score_site_models(t.daily_history, t.model_configs, t.model_trees), "scored-days")
+    return written(scoring.best_thresholds(scored, t.model_configs, evaluate.label_actuals(t.daily_history), t.sites),
+                   "go-thresholds")
+
+
 def forecast_next_day(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Each registered site's next-day forecast and go decision, or why it has none."""
     t = _t(spark, root)
