@@ -9,6 +9,8 @@ sequence can be short, and no row ever needs its neighbours.
 
 from __future__ import annotations
 
+import json
+import re
 import unicodedata
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,6 +30,14 @@ SEQUENCE_TOKENS = 2048
 END_ID = 1
 _ROWS_TOGETHER = 500
 
+#: A full stop or comma between a word and white space. The tokenizer splits there anyway.
+_STOP = re.compile(r"([.,])(?<=[a-zA-Zà-öø-ÿ][.,])(?=[ \n])")
+
+
+def _words(text: str | None) -> list[str]:
+    """Chunks of a text with most signs apart from their words, so that fewer of them differ."""
+    return chunks(_STOP.sub(r" \1", text or ""))
+
 
 def _all_letters(word: str) -> bool:
     """Whether a word has only letters, also once it is composed and in lower case.
@@ -47,6 +57,12 @@ class _ChunkIds(Bounded):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        spec = json.loads(tokenizer_json)
+        suffix = spec["model"].get("end_of_word_suffix")
+        vocab = self.tokenizer.get_vocab()
+        # Whether a token ends a word, by id.
+        self.ends = np.zeros(max(vocab.values()) + 1, bool)
+        self.ends[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
 
     def _encode(self, chunk: str) -> bytes:
         word = chunk.rstrip(punctuation)
@@ -62,9 +78,9 @@ class _ChunkIds(Bounded):
         words = [word for word in words if _all_letters(word)]
         if not words:
             return
-        found = self.tokenizer.encode(" ".join(words), add_special_tokens=False)
+        found, = self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)
         ids = np.array(found.ids, "<u4")
-        cuts = [0, *(np.flatnonzero(np.diff(found.word_ids)) + 1).tolist(), len(ids)]
+        cuts = [0, *(np.flatnonzero(self.ends[ids]) + 1).tolist()]
         # Should the tokenizer know a letter as a sign, each word is encoded when it is needed.
         if len(cuts) == len(words) + 1:
             self.update((word, ids[a:b].tobytes()) for word, a, b in zip(words, cuts, cuts[1:]))
@@ -96,7 +112,7 @@ def tokenize(docs: DataFrame, tokenizer_json: str, end_id: int = END_ID, id_col:
             # Ids leave in small batches, which bounds what the worker and its executor hold of them.
             for at in range(0, len(batch), _ROWS_TOGETHER):
                 rows = batch.iloc[at:at + _ROWS_TOGETHER]
-                texts = [chunks(text or "") for text in rows["text"]]
+                texts = [_words(text) for text in rows["text"]]
                 known.learn(texts)
                 ids = [b"".join(map(known.__getitem__, text)) + end for text in texts]
                 sizes = np.array([len(x) // 4 for x in ids], "int64")
