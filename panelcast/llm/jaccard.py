@@ -29,14 +29,17 @@ from panelcast.sources.tables import read_table
 WORDS = 5
 #: Least similarity in percent.
 PERCENT = 75
-#: Shingles that one task counts or compares together, about.
+#: Shingles that one task compares, counts and deals out together, about.
 TILE_SHINGLES = 2 << 20
-_DEALT_TOGETHER = 1 << 20
+_COUNTED_TOGETHER = 1 << 19
+_DEALT_TOGETHER = 1 << 19
 #: A tile with more than this many times its share of shingles is counted in parts.
 _FULL_TILES = 4
 _BITMAP_WORDS = 8
-_DOC_BITS = 13
-_SLICE_BYTES = 1 << 20
+_DOC_BITS = 12
+_SLICE_BYTES = 1 << 18
+#: Ids that lie further apart than this on average are replaced by row numbers while the work lasts.
+_SPARSE = 64
 
 
 class _Hasher:
@@ -85,12 +88,49 @@ def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
         if group and size + len(raw) > _SLICE_BYTES:
             yield from _slice_sets(group)
             group, size = [], 0
+        if len(raw) > _SLICE_BYTES:
+            yield _long_set(raw)
+            continue
         group.append(raw)
         size += len(raw)
     if group:
         yield from _slice_sets(group)
 
 
+def _long_set(raw: bytes) -> np.ndarray:
+    """The shingle set of a text that is too long to be hashed in one slice; words may be longer still."""
+    _HASH.reach(_SLICE_BYTES)
+    found, word, length = [], 0, 0  # the sum and length of a word that the last slice left open
+    for at in range(0, len(raw), _SLICE_BYTES):
+        data = np.frombuffer(raw, "uint8", min(_SLICE_BYTES, len(raw) - at), at)
+        blank = _HASH.space[data]
+        starts = np.flatnonzero(~blank & np.concatenate([[True], blank[:-1]]))
+        sums = np.empty(0, "uint64")
+        if len(starts):
+            sums = np.add.reduceat(_HASH.byte[data] * _HASH.powers[:len(data)], starts) * _HASH.inverses[starts]
+        if length:
+            if not blank[0]:
+                word = (word + int(sums[0]) * pow(int(_HASH.root), length, 1 << 64)) % (1 << 64)
+                length += int(blank.argmax()) if blank.any() else len(data)
+                sums, starts = sums[1:], starts[1:]
+            if blank.any():
+                found.append(np.array([word], "uint64"))
+                word = length = 0
+        if len(starts) and not blank[-1]:
+            word, length = int(sums[-1]), len(data) - int(starts[-1])
+            sums = sums[:-1]
+        found.append(sums)
+    words = _mixed(np.concatenate(found))  # every text ends with a blank, so no word is left open
+    runs = len(words) - WORDS + 1
+    if runs < 1:
+        return _mixed(_HASH.length[len(words)] + (words * _HASH.place[:len(words)]).sum(dtype="uint64", keepdims=True)) \
+            if len(words) else words
+    shingles = np.full(runs, _HASH.length[WORDS])
+    for j in range(WORDS):
+        shingles += words[j:runs + j] * _HASH.place[j]
+    return np.unique(_mixed(shingles))
+
+
 def _slice_sets(raws: list[bytes]) -> Iterator[np.ndarray]:
     data = np.frombuffer(b"".join(raws), "uint8")
     _HASH.reach(len(data))
@@ -133,7 +173,10 @@ def _shared_shingles(docs: DataFrame, bits: int) -> DataFrame:
         ids = np.repeat(np.array(docs, "int64"), [len(s) for s in sets])
         keys = np.concatenate(sets) >> np.uint64(32 - bits)
         tile, high = (keys >> np.uint64(32)).astype("int64"), ids >> 32
-        order = np.lexsort((ids, high, tile))
+        # Sorting small numbers takes the least time and memory; ids mostly have one upper half.
+        order = np.argsort(tile.astype("uint16") if bits <= 16 else tile, kind="stable")
+        if high.min() != high.max():
+            order = order[np.lexsort((high[order], tile[order]))]
         tile, high = tile[order], high[order]
         low, rest = ids[order].astype("uint32"), keys[order].astype("uint32")
         cuts = [0, *(np.flatnonzero((np.diff(tile) != 0) | (np.diff(high) != 0)) + 1).tolist(), len(order)]
@@ -192,8 +235,8 @@ def _shared_shingles(docs: DataFrame, bits: int) -> DataFrame:
     result = "block long, tile long, ids binary, keys binary, times binary"
     dealt = stored(docs.mapInPandas(deal, "tile long, high long, ids binary, keys binary"), "dealt-shingles")
     sizes = dealt.groupBy("tile").agg(F.sum(F.length("keys") / 4).alias("size"))
-    large = stored(sizes.where(F.col("size") > _FULL_TILES * TILE_SHINGLES).select(
-        "tile", F.ceil(F.col("size") / TILE_SHINGLES).cast("int").alias("parts")), "large-tiles")
+    large = stored(sizes.where(F.col("size") > _FULL_TILES * _COUNTED_TOGETHER).select(
+        "tile", F.ceil(F.col("size") / _COUNTED_TOGETHER).cast("int").alias("parts")), "large-tiles")
     if large.isEmpty():
         return dealt.groupBy("tile").applyInPandas(count, result)
     # Hashing spreads different shingles evenly, so a large tile has one that very many documents
@@ -322,20 +365,34 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     linked with nothing. Rows that repeat an id and its text fall into one group.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    low, high, n = rows.agg(F.min("id"), F.max("id"), F.count("id")).first()
+    if n and high - low > _SPARSE * n:
+        # Work is packed by ranges of ids, which hashed ids would tear apart.
+        numbered = stored(rows.select(F.monotonically_increasing_id().alias("row"), "id", "text"), "numbered-documents")
+        found = stored(_groups(numbered.select(F.col("row").alias("id"), "text")).withColumnRenamed("id", "row")
+                       .join(numbered.select("row", "id"), "row"), "numbered-groups")
+        first = found.groupBy("component").agg(F.min("id").alias("first"))
+        grouped = found.join(first, "component").select("id", "n", F.col("first").alias("component"))
+    else:
+        grouped = _groups(rows)
+    return grouped.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def _groups(rows: DataFrame) -> DataFrame:
+    """``id``, ``n`` and ``component`` for rows of ``id`` and ``text``."""
     described = stored(_described(rows), "shingle-sets")
     repeated = (described.where("n > 0").groupBy("digest").agg(F.min("id").alias("first"), F.max("id").alias("last"))
                 .where("first < last").select("digest", "first"))
     repeated = small_or_shuffled(stored(repeated, "repeated-sets"), 64)
     described = described.join(repeated, "digest", "left").select("id", "n", F.coalesce("first", "id").alias("first"))
     total = described.agg(F.sum("n")).first()[0] or 0
-    bits = min(31, max(0, (total // TILE_SHINGLES).bit_length()))
+    bits = min(31, (total // _COUNTED_TOGETHER).bit_length())
     alone = described.where("id = first and n > 0").select("id", "n").distinct()
     candidates = stored(_candidates(_shared_shingles(rows, bits), alone), "candidates")
-    links = _links(_tiles(candidates), 1 << (bits + 3))
+    links = _links(_tiles(candidates), 1 << (bits + 1))
     grouped = components(links)
     return (described.join(grouped.withColumnRenamed("node", "first"), "first", "left")
-            .select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-                    F.coalesce("component", "first").alias("component_id")))
+            .select("id", "n", F.coalesce("component", "first").alias("component")))
 
 
 def document_groups(spark: SparkSession, root: str) -> DataFrame:

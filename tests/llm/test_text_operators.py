@@ -131,6 +131,7 @@ def copies(seed):
 def test_jaccard_join_equals_brute_force(spark, monkeypatch, tile):
     # Small tiles cut groups into bands and parts, which otherwise only happens to huge groups.
     monkeypatch.setattr(jaccard, "TILE_SHINGLES", tile)
+    monkeypatch.setattr(jaccard, "_COUNTED_TOGETHER", tile)
     texts = copies(3)
     rows = jaccard.similar_groups(documents(spark, texts)).orderBy("doc_id").collect()
     assert [(r.n_shingles, r.component_id) for r in rows] == groups_by_brute_force(texts)
@@ -138,6 +139,7 @@ def test_jaccard_join_equals_brute_force(spark, monkeypatch, tile):
 
 def test_jaccard_join_counts_a_common_passage_in_parts(spark, monkeypatch):
     monkeypatch.setattr(jaccard, "TILE_SHINGLES", 40)
+    monkeypatch.setattr(jaccard, "_COUNTED_TOGETHER", 40)
     monkeypatch.setattr(jaccard, "_FULL_TILES", 1)
     monkeypatch.setattr(jaccard, "_DEALT_TOGETHER", 60)
     # Made-up texts: all share one passage, and some are near copies besides.
@@ -164,6 +166,37 @@ def test_jaccard_join_of_repeated_rows(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in rows} == {(i, *w) for i, w in enumerate(want)}
 
 
+def test_jaccard_join_of_scattered_ids(spark):
+    texts = copies(5)
+    ids = [(i * 0x9E3779B97F4A7C15) % (1 << 63) - (1 << 62) for i in range(len(texts))]
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard.similar_groups(docs).collect()}
+    want = groups_by_brute_force(texts)
+    first = {g: min(ids[i] for i, (_, h) in enumerate(want) if h == g) for _, g in want}
+    assert found == {ids[i]: (n, first[g]) for i, (n, g) in enumerate(want)}
+
+
+@pytest.mark.parametrize("text", ["one two three four five six seven", "one two", "x" * 100 + " y " + "é" * 90, " " * 70, "a" * 64 + " b",
+                                  " ".join(f"W{i % 9}" for i in range(60)) + " "])
+def test_long_texts_have_the_same_shingles(monkeypatch, text):
+    whole, = jaccard.shingle_sets([text])
+    for size in (7, 8, 16, 33):
+        monkeypatch.setattr(jaccard, "_SLICE_BYTES", size)
+        cut = list(jaccard.shingle_sets(["short", text, None]))
+        assert len(cut) == 3 and (cut[1] == whole).all() and len(cut[1]) == len(whole)
+
+
+def test_a_text_of_20_mb_takes_bounded_memory():
+    import tracemalloc
+
+    text = "some words " * 900_000 + "x" * 10_000_000
+    tracemalloc.start()
+    found, = jaccard.shingle_sets([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(found) == 3 and peak < 150 << 20
+
+
 def test_jaccard_join_of_no_documents(spark):
     assert jaccard.similar_groups(documents(spark, [])).count() == 0
 
