@@ -3,16 +3,19 @@
 The first pass looks at each block alone. Its length, the share of its text in links
 and its share of common words decide whether it is text or boilerplate, or leave it
 undecided. In the second pass undecided short blocks take the label of the nearest
-decided neighbour. Elements that are menus, forms or the like by their tag are
-boilerplate whatever they say, and a stated article bounds the search. So are elements
-whose class, id or role names such a purpose, unless they hold an article or long
-running text: then the name is only that of a wrapper, and the two passes decide.
+decided neighbour. A stated article bounds the search, and links in it are text.
+
+Menus, forms and the like are boilerplate by their tag, and comments, adverts and
+notices by their class, id or role, whatever they hold. Names of layout parts, such as
+sidebar or widget, also stand on wrappers around a whole page. They count only where
+there is text outside of them.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,12 +27,11 @@ from panelcast.llm.stopwords import COMMON_WORDS
 from panelcast.sources.tables import read_table
 
 SHORT = 70
-#: Running text of this length overrules the names of the elements around it.
-LONG = 200
 MAX_LINK_SHARE = 0.33
 MIN_COMMON_SHARE = 0.15
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*+)>|<[!?/][^>]*>""", re.S)
+_MARKUP = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/>]*+)|<[!?/]")
+_ATTRIBUTES = re.compile(r"""(?:[^=>]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+""")
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements whose content is no text of the page.
 _RAW = {"script", "style", "title", "textarea", "noscript", "template", "iframe", "svg", "math", "object", "canvas"}
@@ -42,117 +44,109 @@ _ARTICLE = {"article", "main"}
 #: Elements that end when a sibling of their kind begins.
 _SIBLINGS = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
              "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
-#: Classes, ids and roles that mark boilerplate.
-_PURPOSE = set("""ad ads adbox advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice notices popup
-    promo promotion related reply replies share sharing sidebar signup social sponsor sponsored subscribe toolbar widget
-    comment-list comments-area cookie-banner cookie-notice main-navigation nav-menu post-navigation related-posts
-    share-buttons site-footer social-links widget-area""".split())
+#: Classes, ids and roles of what is never the article.
+_PURPOSE = set("""ad ads adbox advert adverts advertisement advertising breadcrumb breadcrumbs comment comments consent cookie
+    cookies disqus newsletter notice notices popup promo promotion related reply replies signup sponsor sponsored subscribe
+    comment-list comments-area cookie-banner cookie-notice related-posts""".split())
+#: Classes, ids and roles of parts of a layout, which may also hold the article.
+_LAYOUT = set("""banner footer masthead menu modal nav navbar navigation share sharing sidebar social toolbar widget
+    main-navigation nav-menu post-navigation share-buttons site-footer social-links widget-area""".split())
 
 
 @dataclass
 class Block:
-    """One block of text: where it stands and how much of it is links."""
+    """One block of text: where it stands and how much of it is links.
+
+    ``layouts`` counts the elements around it that are named like parts of a layout.
+    """
 
     text: str
     link_chars: int
     boilerplate: bool
     article: bool
+    layouts: int
 
 
-@dataclass(eq=False)
-class Name:
-    """The boilerplate purpose that an element's class, id or role states.
-
-    ``around`` is the next such element outside. What overrules a name overrules all around it.
-    """
-
-    around: Name | None
-    overruled: bool = False
-
-
-def _is_boilerplate(tag: str, in_article: bool) -> bool:
-    return tag in _BOILERPLATE or (tag == "header" and not in_article)
-
-
-def _names_boilerplate(tag: str, attributes: str) -> bool:
+def _names(tag: str, attributes: str) -> set[str]:
     if tag in _ARTICLE or tag in ("body", "html") or "=" not in attributes:
-        return False
-    return any(not _PURPOSE.isdisjoint(m[1].strip("\"'").lower().split()) for m in _NAMED.finditer(attributes))
+        return set()
+    return {name for m in _NAMED.finditer(attributes) for name in m[1].strip("\"'").lower().split()}
 
 
 def blocks_of(page: str) -> list[Block]:
-    """The blocks of a page in order, white space collapsed and character references decoded."""
+    """The blocks of a page in order, white space collapsed and character references decoded.
+
+    Takes time in proportion to the page, however broken or deeply nested it is.
+    """
     found: list[Block] = []
-    names: list[Name | None] = []
-    outside = (False, False, None)
-    # tag, in boilerplate by tag, in an article, innermost name
-    stack: list[tuple[str, bool, bool, Name | None]] = []
+    outside = (False, False, 0)
+    # tag, in boilerplate, in an article, names of layout parts around
+    stack: list[tuple[str, bool, bool, int]] = []
+    opened: Counter[str] = Counter()
     parts: list[str] = []
     link_parts: list[str] = []
-    links = at = 0
-
-    def overrule(name: Name | None) -> None:
-        while name and not name.overruled:
-            name.overruled = True
-            name = name.around
+    at = 0
 
     def close_block() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            bad, article, name = stack[-1][1:] if stack else outside
-            found.append(Block(text, len(" ".join(html.unescape("".join(link_parts)).split())), bad, article))
-            names.append(name)
-            if name and not bad and len(text) >= LONG and not _is_linked(found[-1]) and _is_running(text):
-                overrule(name)
+            found.append(Block(text, len(" ".join(html.unescape("".join(link_parts)).split())), *(stack[-1][1:] if stack else outside)))
         parts.clear()
         link_parts.clear()
 
     def add(text: str) -> None:
         parts.append(text)
-        if links:
+        if opened["a"]:
             link_parts.append(text)
 
-    while m := _TAG.search(page, at):
-        add(page[at:m.start()])
-        at = m.end()
+    last = page.rfind(">")
+    while (m := _MARKUP.search(page, at)) and m.start() < last:
         tag = (m[2] or "").lower()
-        if not tag:
-            continue
+        if tag:
+            end = _ATTRIBUTES.match(page, m.end()).end()
+            attributes = page[m.end():end]
+        else:
+            close = "-->" if m[0] == "<!--" else ">"
+            end = page.find(close, m.end())
+            end = len(page) if end < 0 else end + len(close) - 1
+        if tag and end == len(page):
+            break  # the page ends within a tag; what follows is no markup
+        add(page[at:m.start()])
+        at = end + 1
         if tag == "br":
             add(" ")
-        elif m[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            around = stack[depth - 1][1:] if depth else outside
-            if tag not in _INLINE or (depth is not None and stack[depth][1:] != around):
+        elif tag and m[1]:
+            if not opened[tag]:
+                if tag not in _INLINE:
+                    close_block()
+                continue
+            depth = len(stack) - 1
+            while stack[depth][0] != tag:
+                depth -= 1
+            if tag not in _INLINE or stack[depth][1:] != (stack[depth - 1][1:] if depth else outside):
                 close_block()
-            if depth is not None:
-                del stack[depth:]
-            links = links and sum(s[0] == "a" for s in stack)
+            opened.subtract(s[0] for s in stack[depth:])
+            del stack[depth:]
         elif tag in _RAW:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else len(page)
-        elif tag not in _VOID:
-            states = _is_boilerplate(tag, bool(stack) and stack[-1][2])
-            named = _names_boilerplate(tag, m[3])
-            if tag not in _INLINE or named:
+            end = re.compile(rf"</{re.escape(tag)}\b", re.I).search(page, at)
+            at = page.find(">", end.end()) + 1 if end else 0
+            at = at or len(page)
+        elif tag and tag not in _VOID:
+            names = _names(tag, attributes)
+            if tag not in _INLINE or names & (_PURPOSE | _LAYOUT):
                 close_block()
             if tag not in _INLINE:
                 ends = _SIBLINGS.get(tag, set()) | {"p"}
                 while stack and (stack[-1][0] in ends or stack[-1][0] in _INLINE):
-                    stack.pop()
-                links = sum(s[0] == "a" for s in stack)
-            bad, article, name = stack[-1][1:] if stack else outside
-            if tag in _ARTICLE:
-                overrule(name)
-            stack.append((tag, bad or states, article or tag in _ARTICLE, Name(name) if named else name))
-            links += tag == "a"
-        elif tag not in _INLINE:
+                    opened[stack.pop()[0]] -= 1
+            bad, article, layouts = stack[-1][1:] if stack else outside
+            bad |= tag in _BOILERPLATE or (tag == "header" and not article) or not names.isdisjoint(_PURPOSE)
+            stack.append((tag, bad, article or tag in _ARTICLE, 0 if tag == "main" else layouts + (not names.isdisjoint(_LAYOUT))))
+            opened[tag] += 1
+        elif tag and tag not in _INLINE:
             close_block()
     add(page[at:])
     close_block()
-    for block, name in zip(found, names):
-        block.boilerplate |= name is not None and not name.overruled
     return found
 
 
@@ -167,7 +161,7 @@ def _is_running(text: str) -> bool:
 
 def _alone(block: Block) -> bool | None:
     """Whether a block is text, judged by itself; null if that can't be told."""
-    if block.boilerplate or _is_linked(block):
+    if block.boilerplate or (_is_linked(block) and not block.article):
         return False
     if len(block.text) < SHORT:
         return None
@@ -177,6 +171,13 @@ def _alone(block: Block) -> bool | None:
 def main_text(page: str | None) -> str:
     """The main text of a page, one line per block; empty for a null page or one without text."""
     blocks = blocks_of(page or "")
+    # If all text is in layout parts, some of them are wrappers: those around the article, or else around the outermost text.
+    texts = [b for b in blocks if _alone(b)]
+    wrappers = min((b.layouts for b in texts), default=0)
+    if wrappers:
+        wrappers = min((b.layouts for b in texts if b.article), default=wrappers)
+    for block in blocks:
+        block.boilerplate |= block.layouts > wrappers
     if any(b.article and not b.boilerplate for b in blocks):
         blocks = [b for b in blocks if b.article and not b.boilerplate]
     labels = [_alone(b) for b in blocks]

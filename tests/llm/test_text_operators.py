@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -295,6 +296,41 @@ def test_names_of_wrappers_keep_the_text():
     assert html_text.main_text(page) == f"Title\n{long}\n{prose}"
 
 
+def test_comments_cards_and_notices_never_are_the_text():
+    prose = "The river ran to the sea and it was cold in the morning when we came to the bridge."
+    long = " ".join([prose] * 5)
+    comments = f'<div id="comments"><ol class="comment-list"><li class="comment"><article class="comment-body"><p>{long}</article></ol></div>'
+    cards = f'<section class="related-posts"><article><h3>Card</h3><p>{long}</article></section>'
+    notices = f'<div class="cookie-banner"><p>{long}</div><div class="ad">{long}</div><div class="newsletter"><p>{long}</div>'
+    for body in (f"<article><h1>Title</h1><p>{prose}</article>", f"<div><h1>Title</h1><p>{prose}</div>",
+                 f'<div class="widget"><h1>Title</h1><p>{prose}</div>'):
+        assert html_text.main_text(f"{notices}{body}{comments}{cards}") == f"Title\n{prose}"
+
+
+def test_links_in_the_article_are_text():
+    prose = "The river ran to the sea and it was cold in the morning when we came to the bridge."
+    sources = "".join(f'<li><a href="/{i}">Source {i} on the long river and the sea, with all of its {i} bridges</a>' for i in range(3))
+    page = f'<nav><a href="/">Home</a></nav><article><p>{prose}<p>See <a href="/x">{prose}</a><ul>{sources}</ul></article>'
+    text = html_text.main_text(page).split("\n")
+    assert text[:2] == [prose, f"See {prose}"] and [t[:8] for t in text[2:]] == ["Source 0", "Source 1", "Source 2"]
+    assert html_text.main_text(f'<p>{prose}<p>See <a href="/x">{prose}</a>') == prose
+
+
+@pytest.mark.parametrize("page", ["x<y," * 250_000, "<abc" * 250_000, "<div>" * 100_000 + "x" + "</p></b>" * 50_000, '<a b=">"' * 120_000,
+                                  "<!" * 500_000, "<script>" + "</script" * 100_000, "<a b='" * 150_000 + ">"])
+def test_broken_pages_take_linear_time(page):
+    started = time.process_time()
+    html_text.main_text(page)
+    assert time.process_time() - started < 2
+
+
+def test_page_query(spark, tmp_path):
+    pages = [(1, "u", "<article><p>a 𝒳  b</article>", "x"), (2, None, None, "x")]
+    spark.createDataFrame(pages, "page_id long, url string, html string, text string").write.parquet(f"{tmp_path}/pages.parquet")
+    rows = html_text.page_texts(spark, str(tmp_path)).orderBy("page_id").collect()
+    assert [tuple(r) for r in rows] == [(1, "u", "a 𝒳 b", 5), (2, None, "", 0)]
+
+
 def test_crc_of_packed_pieces(spark, tokenizer):
     row = packing.packed_pieces(documents(spark, ["a b"]), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).first()
     ids = np.array(tokenizer.encode("a b", add_special_tokens=False).ids + [1], "<u4")
