@@ -5,7 +5,7 @@ Each function takes a session and the folder holding the stored tables
 (the history store, the forecast log, a stream's checkpoint) write into a
 fresh folder under the session's shared checkpoint folder and return what
 they read back. Doubles are rounded to nine decimals and negative zero is
-normalised, so results compare stably across engines.
+normalised, so results compare stably across engines; stored values stay as they are.
 """
 
 from __future__ import annotations
@@ -27,9 +27,12 @@ TARGET = "2026-12-31"
 RUN_TIME = "2027-01-01 12:30:00"
 
 
-def tidy(df: DataFrame, digits: int = 9) -> DataFrame:
-    """Round double columns to ``digits`` decimals and turn -0.0 into 0.0."""
-    cols = [(F.round(F.col(f"`{n}`"), digits) + F.lit(0.0)).alias(n) if t == "double" else F.col(f"`{n}`")
+def tidy(df: DataFrame, digits: int = 9, stored: tuple[str, ...] = ()) -> DataFrame:
+    """Round double columns to ``digits`` decimals and turn -0.0 into 0.0.
+
+    Columns named in ``stored`` hold values as they are stored and stay unchanged.
+    """
+    cols = [(F.round(F.col(f"`{n}`"), digits) + F.lit(0.0)).alias(n) if t == "double" and n not in stored else F.col(f"`{n}`")
             for n, t in df.dtypes]
     return df.select(*cols)
 
@@ -62,7 +65,7 @@ def holiday_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 def read_forecast_log(spark: SparkSession, root: str) -> DataFrame:
     """The forecast log with decisions typed as booleans; every row kept."""
-    return tidy(evaluate.read_forecast_log(_t(spark, root).forecast_log))
+    return evaluate.read_forecast_log(_t(spark, root).forecast_log)
 
 
 def current_report_versions(spark: SparkSession, root: str, at: str | None = None) -> DataFrame:
@@ -93,7 +96,7 @@ def distinct_arrivals(spark: SparkSession, root: str) -> DataFrame:
 def model_registry(spark: SparkSession, root: str) -> DataFrame:
     """The model in force per site with its features, threshold and metadata."""
     t = _t(spark, root)
-    return tidy(scoring.model_registry(t.model_configs, t.model_trees))
+    return scoring.model_registry(t.model_configs, t.model_trees)
 
 
 def validate_model_configs(spark: SparkSession, root: str) -> DataFrame:
@@ -194,8 +197,7 @@ def enrich_history(spark: SparkSession, root: str) -> DataFrame:
 def trailing_year_history(spark: SparkSession, root: str, as_of: str = AS_OF, days: int | None = 365) -> DataFrame:
     """History rows from ``as_of`` minus ``days`` on, as the daily run reads them."""
     h = _t(spark, root).daily_history
-    return tidy(evaluate.trailing_days(h, as_of, days).select(
-        "site", "date", "aji_count", "visitors", "water_temp", "weather"))
+    return evaluate.trailing_days(h, as_of, days).select("site", "date", "aji_count", "visitors", "water_temp", "weather")
 
 
 def latest_forecasts(spark: SparkSession, root: str) -> DataFrame:
@@ -326,7 +328,8 @@ def tune_go_thresholds(spark: SparkSession, root: str) -> DataFrame:
 def forecast_next_day(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
     """Each registered site's next-day forecast and go decision, or why it has none."""
     t = _t(spark, root)
-    return tidy(scoring.forecast_next_day(t.daily_history, t.model_configs, t.model_trees, t.sites, as_of))
+    forecasts = scoring.forecast_next_day(t.daily_history, t.model_configs, t.model_trees, t.sites, as_of)
+    return tidy(forecasts, stored=("threshold",))
 
 
 def _trained(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -371,7 +374,7 @@ def append_forecast_log(spark: SparkSession, root: str, as_of: str = AS_OF,
     path = new_run_dir(spark, "forecast-log")
     forecast_log.append_to_log(rows, path)
     appended = forecast_log.read_log_store(spark, path)
-    return tidy(t.forecast_log.select(*forecast_log.LOG_COLUMNS).unionByName(appended))
+    return t.forecast_log.select(*forecast_log.LOG_COLUMNS).unionByName(appended)
 
 
 def _missed_forecasts(spark: SparkSession, root: str, as_of: str) -> DataFrame:
@@ -408,7 +411,7 @@ def daily_run(spark: SparkSession, root: str, as_of: str = AS_OF, created_at: st
     results = daily.daily_run(t.daily_history, t.forecast_log, t.model_configs, t.model_trees, t.sites, as_of)
     shared = written(results, "daily-results")
     daily.log_daily_run(shared, t.model_configs, t.model_trees, new_run_dir(spark, "daily-log"), created_at)
-    return tidy(shared)
+    return tidy(shared, stored=("threshold",))
 
 
 def daily_digest(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
@@ -458,7 +461,7 @@ def incremental_update(spark: SparkSession, root: str, target: str = TARGET) ->
     new = written(history_jobs.new_report_rows(t.daily_history, t.report_files, t.sites, target), "new-days")
     updated = history_jobs.extended_history(t.daily_history, new)
     history_jobs.store_update(spark, updated, _feeds(t), new_run_dir(spark, "history"))
-    return tidy(updated.select("site", "date", "aji_count", "visitors", "water_temp", "weather", "is_new"))
+    return updated.select("site", "date", "aji_count", "visitors", "water_temp", "weather", "is_new")
 
 
 def update_summary(spark: SparkSession, root: str, target: str = TARGET) -> DataFrame:

@@ -90,7 +90,7 @@ def daily_digest(results: DataFrame, requests: DataFrame) -> DataFrame:
     every site failed gets no message. ``requests`` is as ``digest_requests`` returns
     it.
     """
-    known = results.select("site", "prediction_date", F.col("error").isNull().alias("ok"), _section().alias("section"))
+    known = results.select(F.lower("site").alias("site"), "prediction_date", F.col("error").isNull().alias("ok"), _section().alias("section"))
     unknown = F.format_string("== %s ==\nForecast failed: the site is not registered", F.col("site"))
     sections = (requests.join(known, "site", "left")
                 .withColumn("section", F.coalesce("section", unknown)))
