@@ -20,8 +20,6 @@ from panelcast.sources.tables import read_table
 CHAIN = 3
 #: One in so many chains that follow no common word counts as well.
 OTHER_ANCHORS = 4
-#: Likeness below this is reported as 0.
-LEAST_LIKENESS = 0.05
 #: Documents that are put in order together.
 ORDERED_TOGETHER = 1024
 
@@ -54,16 +52,10 @@ def with_signatures(df: DataFrame, text_col: str, name: str) -> DataFrame:
                          .otherwise(F.array(alone)).alias(name))
 
 
-def likeness(a: Column, b: Column, least: float = LEAST_LIKENESS) -> Column:
-    """Jaccard similarity of two signature sets, 0 where it is below ``least``.
-
-    The smaller size over the larger one bounds it from above, which settles most
-    unlike pairs without an intersection.
-    """
-    small, large = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
+def likeness(a: Column, b: Column) -> Column:
+    """Jaccard similarity of two signature sets, which are never empty."""
     shared = F.size(F.array_intersect(a, b))
-    exact = shared / (small + large - shared)
-    return F.when(small < least * large, 0.0).otherwise(F.when(exact >= least, exact).otherwise(0.0))
+    return shared / (F.size(a) + F.size(b) - shared)
 
 
 def fingerprint(signatures: Column) -> Column:

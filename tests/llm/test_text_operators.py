@@ -275,6 +275,12 @@ def test_next_text_with_far_apart_ids(spark):
     assert fingerprints.with_next_text(docs.limit(0)).count() == 0
 
 
+def test_small_likeness_is_kept(spark):
+    row = spark.sql("select sequence(1L, 100L) as a, sequence(100L, 140L) as b, array(7L) as c")
+    near = row.select(*[fingerprints.likeness(row[x], row[y]) for x, y in ("ab", "ac", "bc", "aa")]).first()
+    assert tuple(near) == (1 / 140, 1 / 100, 0.0, 1.0)
+
+
 def test_main_text_without_boilerplate():
     prose = "The river ran to the sea and it was cold in the morning when we came to the bridge."
     page = f"""<title>T</title><script>var t="</p>";</script><nav><p>{prose}</p></nav><!-- <p>no</p> -->
