@@ -164,15 +164,16 @@ def _value_map(table: DataFrame, names: list[str]) -> Column:
     return F.map_concat(values, weather_map(WEATHER_PREFIX).cast("map<string,double>")) if with_weather else values
 
 
-def scoring_frame(history: DataFrame, configs: DataFrame, trees: DataFrame) -> DataFrame:
+def scoring_frame(history: DataFrame, configs: DataFrame, trees: DataFrame, dedupe: bool = True) -> DataFrame:
     """Feature rows of each site joined to its usable model, with the model's
     feature values as a name -> value map and a completeness flag.
 
     A model is usable when it names only known features; rows are complete
     when every selected feature is non-NULL and finite. Trees are not joined
-    here: callers attach them only to the rows they score.
+    here: callers attach them only to the rows they score. ``dedupe`` is that of
+    :func:`feature_table`.
     """
-    table = feature_table(history)
+    table = feature_table(history, dedupe=dedupe)
     values = _value_map(table, [n for n in model_feature_names(configs, trees) if n in table.columns])
     rows = table.select("site", "date", values.alias("values"))
     usable = model_in_force(configs).where(F.forall("selected_features", _is_known))
@@ -280,20 +281,23 @@ def complete_feature_rows(history: DataFrame, configs: DataFrame, trees: DataFra
 
 
 def forecast_next_day(history: DataFrame, configs: DataFrame, trees: DataFrame,
-                      sites: DataFrame, as_of: str = "2027-01-01") -> DataFrame:
+                      sites: DataFrame, as_of: str = "2027-01-01", dedupe: bool = True) -> DataFrame:
     """Each registered site's next-day forecast from its newest complete row.
 
     The value is reported to two decimals (halves to even on the binary value)
     while the go decision uses the unrounded value. Sites that cannot be
     forecast carry an error instead: 'no_history', 'no_model',
     'unknown_feature' or 'no_complete_row'. A model without trees is no model.
+    A ``history`` that already is a series needs no ``dedupe``.
     """
-    frame = scoring_frame(history, configs, trees).where("complete")
-    newest = (frame.groupBy("site", "model_id")
-              .agg(F.max_by(F.struct("date", "values"), F.col("date")).alias("_r"))
+    frame = scoring_frame(history, configs, trees, dedupe).where("complete")
+    # A site has one model in force. Grouped by site alone, the rows keep the order of the windows and aren't sorted again.
+    newest = (frame.groupBy("site")
+              .agg(F.max_by(F.struct("model_id", "date", "values"), F.col("date")).alias("_r"))
+              .select("site", "_r.*")
               .join(model_trees_packed(trees), "model_id", "left")
-              .select("site", F.col("_r.date").alias("feature_date"),
-                      walk_trees(F.coalesce(F.col("trees"), F.array()), F.col("_r.values")).alias("raw")))
+              .select("site", F.col("date").alias("feature_date"),
+                      walk_trees(F.coalesce(F.col("trees"), F.array()), F.col("values")).alias("raw")))
     history_sites = history.select("site").distinct().withColumn("_has_history", F.lit(True))
     with_trees = trees.where("node = 0").select("model_id").distinct()
     registry = model_in_force(configs).join(with_trees, "model_id", "left_semi").select(

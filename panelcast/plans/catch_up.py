@@ -7,7 +7,8 @@ year of history before it, cut at its own date, and with the model in force then
 All missed runs are computed together. A run stands in for a site: it gets the history
 rows and the models its site had that evening, and the features, models and decision
 rule of the daily forecast then work on runs as they do on sites. The work grows with
-the number of missed evenings, each with a year of rows.
+the number of missed evenings, each with a year of rows. It is dealt out by the number
+of runs, so a task needs no more memory when more evenings were missed.
 """
 
 from __future__ import annotations
@@ -16,12 +17,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.scoring import forecast_next_day, model_registry
+from panelcast.operators.series import daily_series
 from panelcast.plans.daily import HISTORY_DAYS
+from panelcast.session import written
 from panelcast.sources.forecast_log import LOG_COLUMNS, log_rows
 
 #: When the daily run starts, in UTC.
 RUN_TIME = "12:30:00+00:00"
 
+#: Runs that one task computes, on average. Each has a feature row for every day of its
+#: year, which takes a few kilobytes of memory while the task sorts them.
+RUNS_PER_TASK = 512
+
 
 def _run_time(day: Column) -> Column:
     """The start of the run on ``day``, whatever the session's time zone."""
@@ -50,17 +57,23 @@ def replay_runs(missed: DataFrame, history: DataFrame, configs: DataFrame, trees
     ``error``: null, or why the run has no forecast (see ``forecast_next_day``).
     """
     evening = F.date_sub(F.col("run.prediction_date"), 1)
-    runs = missed.select(F.struct("site", "prediction_date").alias("run"), F.col("site").alias("_of"))
+    parts = missed.count() // RUNS_PER_TASK + 1
+    runs = missed.distinct().select(F.struct("site", "prediction_date").alias("run"), F.col("site").alias("_of"))
 
     def then(table: DataFrame, known: Column) -> DataFrame:
         """The rows of ``table`` that each run could see, with the run in place of the site."""
-        rows = runs.join(table, (F.col("_of") == F.col("site")) & known)
-        return rows.select(F.col("run").alias("site"), *[c for c in table.columns if c != "site"])
+        # Small tables make many rows here, so the number of tasks can't follow from their size.
+        rows = runs.repartition(parts, "_of").join(table.repartition(parts, "site"), (F.col("_of") == F.col("site")) & known)
+        return (rows.select(F.col("run").alias("site"), *[c for c in table.columns if c != "site"])
+                .repartition(parts, "site"))
 
-    seen = then(history, F.col("date").between(F.date_sub(evening, days), evening))
+    # A cut by date keeps or drops all rows of a day, so each day is settled once, not once per run.
+    seen = then(daily_series(history), F.col("date").between(F.date_sub(evening, days), evening))
     models = then(configs, F.col("registered_at") <= _run_time(evening))
-    forecasts = forecast_next_day(seen, models, trees, runs.select(F.col("run").alias("site")), as_of)
+    forecasts = written(forecast_next_day(seen, models, trees, runs.select(F.col("run").alias("site")), as_of, dedupe=False),
+                        "replayed-runs")
     rows = log_rows(forecasts, model_registry(models, trees), f"{as_of} {RUN_TIME}")
-    return (runs.join(rows.withColumnRenamed("site", "run").drop("prediction_date"), "run", "left")
+    return (missed.select(F.struct("site", "prediction_date").alias("run"))
+            .join(rows.withColumnRenamed("site", "run").drop("prediction_date"), "run", "left")
             .join(forecasts.select(F.col("site").alias("run"), "error"), "run")
             .select("run.*", *[c for c in LOG_COLUMNS if c not in ("site", "prediction_date")], "error"))

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from panelcast.operators.scoring import forecast_next_day
+from panelcast.plans import catch_up
 from panelcast.plans.catch_up import missed_days, replay_runs
 from panelcast.schemas import FORECAST_LOG_SCHEMA
 from test_scoring_enrich import CONFIG, TREES
@@ -71,6 +72,26 @@ def test_replays_equal_single_runs(spark):
     assert [tuple(r) for r in left.collect()] == [("late", dt.date(2026, 3, 5))]
 
 
+def test_many_runs_are_dealt_out_over_tasks(spark, monkeypatch):
+    # A few stored days become many rows once each run has its own copy of them.
+    history = spark.createDataFrame([(s, LAST - 400 * DAY + i * DAY, i, 9) for s in "abcde" for i in range(3)],
+                                    "site string, date date, aji_count bigint, visitors bigint")
+    missed = spark.createDataFrame([(s, LAST - 390 * DAY + i * DAY) for s in "abcde" for i in range(340)],
+                                   "site string, prediction_date date")
+    runs_by_task = []
+
+    def forecast(seen, *others, **more):
+        by_task = seen.select("site", F.spark_partition_id().alias("task")).distinct().groupBy("task").count()
+        runs_by_task.extend(r["count"] for r in by_task.collect())
+        return forecast_next_day(seen, *others, **more)
+
+    monkeypatch.setattr(catch_up, "forecast_next_day", forecast)
+    none = spark.createDataFrame([], CONFIG), spark.createDataFrame([], TREES)
+    results = replay_runs(missed, history, *none, LAST.isoformat())
+    assert {(r["error"], r["count"]) for r in results.groupBy("error").count().collect()} == {("no_model", 1700)}
+    assert sum(runs_by_task) == 1700 and max(runs_by_task) < 600
+
+
 def test_nothing_is_missed_without_sites(spark):
     none = spark.createDataFrame([], "site string")
     assert missed_days(logged(spark, "a", [LAST]), none, "2026-12-31").count() == 0
