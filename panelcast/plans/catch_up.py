@@ -42,11 +42,12 @@ def missed_days(log: DataFrame, sites: DataFrame, as_of: str) -> DataFrame:
     through the day after ``as_of``; a site that was never logged only for that day.
     """
     last = F.date_add(F.lit(as_of).cast("date"), 1)
-    first = log.groupBy("site").agg(F.min("prediction_date").alias("first"))
-    expected = (sites.select("site").distinct().join(first, "site", "left")
-                .withColumn("first", F.coalesce("first", last)).where(F.col("first") <= last)
-                .select("site", F.explode(F.sequence("first", last)).alias("prediction_date")))
-    return expected.join(log.select("site", "prediction_date").distinct(), ["site", "prediction_date"], "left_anti")
+    logged = log.groupBy("site").agg(F.min("prediction_date").alias("first"), F.collect_set("prediction_date").alias("days"))
+    expected = (sites.select("site").distinct().join(logged, "site", "left")
+                .withColumn("first", F.coalesce("first", last)).where(F.col("first") <= last))
+    # Only missed days become rows; the others stay inside their site's two lists of days.
+    missed = F.array_except(F.sequence("first", last), F.coalesce("days", F.array().cast("array<date>")))
+    return expected.select("site", F.explode(missed).alias("prediction_date"))
 
 
 def replay_runs(missed: DataFrame, history: DataFrame, configs: DataFrame, trees: DataFrame, as_of: str,
